@@ -20,19 +20,6 @@ from pyspark.sql import functions as F
 from skerry.learn.tabular import class_labels, predict, sample_neighborhood
 
 
-def _design(frame: pd.DataFrame, numeric, categorical, means, stds, ref: pd.Series) -> np.ndarray:
-    """Standardised numerics (missing as the mean) and category matches with ``ref``."""
-    cols = []
-    for c in numeric:
-        v = frame[c].astype("float64").fillna(means[c]).to_numpy()
-        cols.append((v - means[c]) / (stds[c] or 1.0))
-    for c in categorical:
-        r = ref[c]
-        same = frame[c].isna().to_numpy() if pd.isna(r) else (frame[c] == r).fillna(False).to_numpy()
-        cols.append(same.astype("float64"))
-    return np.column_stack(cols)
-
-
 def _ridge(x: np.ndarray, y: np.ndarray, w: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
     """Weighted ridge with an unpenalised intercept; returns (coefficients, intercepts)."""
     sw = w.sum()
@@ -64,36 +51,51 @@ def explain_rows(rows: DataFrame, train: DataFrame, model: PipelineModel, id_col
     scored = predict(model, sample, copy_cols=["sample_id", *numeric, *categorical])
     local = scored.orderBy("sample_id").toPandas()  # bounded: n rows
     probs = np.vstack(local["probability"].to_numpy())
-    shared = rows.sparkSession.sparkContext.broadcast((local.drop(columns=["probability"]), probs))
     feature_names = numeric + categorical
     if limit is not None:
         rows = rows.orderBy(id_col).limit(limit)
     to_explain = predict(model, rows, copy_cols=[id_col, *numeric, *categorical])
 
+    base_num = np.column_stack([
+        (local[c].astype("float64").fillna(means[c]).to_numpy() - means[c]) / (stds[c] or 1.0)
+        for c in numeric]) if numeric else np.zeros((len(local), 0))
+    base_cat = [local[c].to_numpy(dtype=object) for c in categorical]
+    shared = rows.sparkSession.sparkContext.broadcast((base_num, base_cat, probs))
+
     def run(batches):
-        base, base_probs = shared.value
+        num, cats, base_probs = shared.value
         for pdf in batches:
-            coef_rows, summary_rows = [], []
-            for _, row in pdf.iterrows():
-                frame = base.copy()
-                frame.iloc[0, frame.columns.get_indexer(feature_names)] = row[feature_names].to_numpy()
+            out = []
+            for row in pdf.itertuples(index=False):
+                r = row._asdict()
+                own_num = np.asarray([((r[c] if r[c] is not None and not pd.isna(r[c]) else means[c])
+                                       - means[c]) / (stds[c] or 1.0) for c in numeric])
+                x_num = num.copy()
+                x_num[0] = own_num
+                cat_cols = []
+                for c, values in zip(categorical, cats):
+                    ref = r[c]
+                    same = (pd.isna(values) if ref is None else (values == ref)).astype("float64")
+                    same[0] = 1.0
+                    cat_cols.append(same)
+                x = np.column_stack([x_num, *cat_cols]) if cat_cols else x_num
                 y = base_probs.copy()
-                y[0] = np.asarray(row["probability"], dtype="float64")
-                x = _design(frame, numeric, categorical, means, stds, row)
+                y[0] = np.asarray(r["probability"], dtype="float64")
                 d = np.sqrt(((x - x[0]) ** 2).sum(1))
                 w = np.sqrt(np.exp(-(d ** 2) / kernel_width ** 2))
-                b, c = _ridge(x, y, w, alpha)
-                pred = x @ b + c
+                b, c0 = _ridge(x, y, w, alpha)
+                pred = x @ b + c0
                 ss_res = ((y - pred) ** 2).sum(0)
                 ss_tot = ((y - y.mean(0)) ** 2).sum(0)
                 r2 = float(np.mean(np.where(ss_tot > 0, 1 - ss_res / np.where(ss_tot > 0, ss_tot, 1), 0.0)))
+                exp_id = int(r[id_col])
                 for j, f in enumerate(feature_names):
-                    coef_rows.append({"_exp_id": int(row[id_col]), "feature": f,
-                                      **{f"coef_{lab}": float(b[j, k]) for k, lab in enumerate(labels)}})
-                summary_rows.append({"_exp_id": int(row[id_col]), "features": ",".join(feature_names),
-                                     "r2_score": r2, "kernel_distance_avg": float(w.mean()),
-                                     "kernel_distance_std": float(w.std())})
-            yield pd.DataFrame(coef_rows + summary_rows)
+                    out.append((exp_id, f, *[float(v) for v in b[j]], None, None, None, None))
+                out.append((exp_id, None, *[None] * len(labels), ",".join(feature_names), r2,
+                            float(w.mean()), float(w.std())))
+            yield pd.DataFrame(out, columns=["_exp_id", "feature", *[f"coef_{lab}" for lab in labels],
+                                             "features", "r2_score", "kernel_distance_avg",
+                                             "kernel_distance_std"])
 
     coef_fields = ", ".join(f"coef_{lab} double" for lab in labels)
     schema = (f"_exp_id long, feature string, {coef_fields}, features string, r2_score double, "
