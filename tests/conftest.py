@@ -12,7 +12,7 @@ from skerry.session import build_session
 TABLES = [
     "weblog", "screen_lists", "contacts", "balances", "landed_pages", "book_lines", "svm_lines",
     "model_files", "flow_edges", "observations", "boxes", "area_shapes", "orders", "customer",
-    "nation", "documents", "labels", "embeddings",
+    "nation", "documents", "labels", "embeddings", "lineitem",
 ]
 
 
