@@ -153,10 +153,14 @@ def category_stats(df: DataFrame, cols: Sequence[str], top: int = 200) -> DataFr
     w = Window.partitionBy("column_name").orderBy(F.col("count").desc(),
                                                   F.col("value").asc_nulls_last())
     kept = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    nulls = counts.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0)).alias("nb_null"))
-    totals = kept.groupBy("column_name").agg(F.sum("count").alias("kept_total"))
-    return (kept.join(nulls, "column_name").join(totals, "column_name")
+    # At most ``top`` rows per column remain, so this second window is small.
+    kept = kept.withColumn("kept_total", F.sum("count").over(Window.partitionBy("column_name")))
+    # Null counts come from one global aggregate (a single row), not from another shuffle.
+    null_row = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+    nulls = null_row.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nb_null"))
+        for i, c in enumerate(cols)])))
+    return (kept.join(F.broadcast(nulls), "column_name")
             .select("column_name", "value", F.col("count").cast("long").alias("count"),
                     F.col("rank").cast("int").alias("rank"),
                     F.col("nb_null").cast("long").alias("nb_null"),
