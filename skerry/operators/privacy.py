@@ -147,16 +147,17 @@ def pseudonymize_array(df: DataFrame, col: str, d: Dictionary, out: str | None =
 def unique_pseudonyms(values: DataFrame, col: str, d: Dictionary, salt: str = "") -> DataFrame:
     """Collision-free mapping ``(value, pseudonym)`` for the distinct non-blank values.
 
-    Within a hash bucket, distinct values are ranked by byte order from 1 and get
-    ``word-rank``, so distinct values never share a pseudonym. Ranking is skew-safe.
+    Each value's word is ``dictionary[md5 bucket]``. Values that get the same word are ranked
+    by byte order from 1 and get ``word-rank``. Ranking per word rather than per bucket keeps
+    pseudonyms distinct even when the dictionary repeats a word. Ranking is skew-safe.
     """
     distinct = (values.select(F.col(col).alias("value")).where(~is_blank(F.col("value")))
                 .distinct().withColumn("__bucket", md5_bucket(F.col("value"), d.size, salt)))
-    ranked = position_within_groups(distinct, ["__bucket"], ["value"], out="__rank")
     if d.words is not None:
-        ranked = ranked.withColumn("__word", _lookup_literal(d, F.col("__bucket")))
+        worded = distinct.withColumn("__word", _lookup_literal(d, F.col("__bucket")))
     else:
-        ranked = _join_lookup(ranked, d, "__bucket", "__word")
+        worded = _join_lookup(distinct, d, "__bucket", "__word")
+    ranked = position_within_groups(worded, ["__word"], ["value"], out="__rank")
     return ranked.select(F.col("value").alias(col), F.concat(
         F.col("__word"), F.lit("-"), (F.col("__rank") + 1).cast("string")).alias("pseudonym"))
 
@@ -165,19 +166,17 @@ def extend_unique_pseudonyms(mapping: DataFrame, values: DataFrame, col: str, d:
                              salt: str = "") -> DataFrame:
     """Add values not yet in ``mapping``; existing pseudonyms never change.
 
-    New values of a bucket are numbered after the highest number already used there.
+    New values of a word are numbered after the highest number already used with that word.
     """
     new = (values.select(col).where(~is_blank(F.col(col))).distinct()
            .join(mapping.select(col), col, "left_anti"))
     fresh = unique_pseudonyms(new, col, d, salt)
-    used = (mapping.withColumn("__bucket", md5_bucket(F.col(col), d.size, salt))
-            .withColumn("__n", F.regexp_extract("pseudonym", r"-(\d+)$", 1).cast("long"))
-            .groupBy("__bucket").agg(F.max("__n").alias("__base")))
-    fresh = (fresh.withColumn("__bucket", md5_bucket(F.col(col), d.size, salt))
-             .join(F.broadcast(used) if d.size <= BROADCAST_LIMIT else used, "__bucket", "left")
-             .withColumn("__n", F.regexp_extract("pseudonym", r"-(\d+)$", 1).cast("long")
-                         + F.coalesce(F.col("__base"), F.lit(0)))
-             .select(col, F.concat(F.regexp_extract("pseudonym", r"^(.*)-\d+$", 1), F.lit("-"),
-                                   F.col("__n").cast("string")).alias("pseudonym")))
+    word = F.regexp_extract("pseudonym", r"^(.*)-\d+$", 1)
+    number = F.regexp_extract("pseudonym", r"-(\d+)$", 1).cast("long")
+    used = mapping.groupBy(word.alias("__w")).agg(F.max(number).alias("__base"))
+    fresh = (fresh.withColumn("__w", word)
+             .join(F.broadcast(used) if d.size <= BROADCAST_LIMIT else used, "__w", "left")
+             .select(col, F.concat(F.col("__w"), F.lit("-"),
+                                   (number + F.coalesce(F.col("__base"), F.lit(0))).cast("string"))
+                     .alias("pseudonym")))
     return mapping.unionByName(fresh)
-

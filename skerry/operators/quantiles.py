@@ -50,8 +50,9 @@ def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str, probs: S
                           & (F.col("__rank") < F.col("__end"))).drop("__pg")
 
     # Rank only the partitions that hold a wanted rank.
-    needed = located.select(g, "__pid").distinct()
-    cand = ranged.join(needed, [g, "__pid"], "left_semi")
+    needed = located.select(F.col(g).alias("__ng"), F.col("__pid").alias("__npid")).distinct()
+    cand = ranged.join(needed, F.col(g).eqNullSafe(F.col("__ng"))
+                       & (F.col("__pid") == F.col("__npid")), "left_semi")
     within = Window.partitionBy(g, "__pid").orderBy(v)
     cand = (cand.withColumn("__cend", F.sum("__cnt").over(within))
             .withColumn("__cstart", F.col("__cend") - F.col("__cnt")))

@@ -82,7 +82,7 @@ v AS (SELECT DISTINCT full_name FROM contacts
       WHERE full_name IS NOT NULL AND trim(full_name) <> ''),
 b AS (SELECT full_name, {_bucket_sql("full_name")} AS bucket FROM v)
 SELECT b.full_name,
-       d.word || '-' || CAST(row_number() OVER (PARTITION BY b.bucket ORDER BY b.full_name) AS VARCHAR)
+       d.word || '-' || CAST(row_number() OVER (PARTITION BY d.word ORDER BY b.full_name) AS VARCHAR)
          AS pseudonym
 FROM b JOIN dict d ON d.idx = b.bucket
 """
