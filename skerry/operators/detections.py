@@ -159,3 +159,22 @@ def detection_recall(boxes: DataFrame, threshold: float = 0.5) -> DataFrame:
     return truth.join(found, "image_id", "left").select(
         "image_id", "n_truth",
         (F.coalesce(F.col("n_found"), F.lit(0)) / F.col("n_truth")).alias("recall"))
+
+
+def mask_boxes(instances: DataFrame, runs: DataFrame) -> DataFrame:
+    """Tight bounding box of each instance mask, with the far edges exclusive.
+
+    A mask is stored as pixel runs ``(image_id, box_id, y, x1, x2)``: row ``y`` is set from
+    column ``x1`` up to but excluding ``x2``. The box is ``(min y, min x1, max y + 1,
+    max x2)`` over the non-empty runs; an instance in ``instances`` (``image_id, box_id``)
+    without any set pixel gets ``(0, 0, 0, 0)``. The runs are aggregated per instance with a
+    map-side partial aggregate, so no instance's pixels ever gather in one task.
+    """
+    tight = (runs.where(F.col("x2") > F.col("x1"))
+             .groupBy("image_id", "box_id")
+             .agg(F.min("y").alias("y1"), F.min("x1").alias("x1"),
+                  (F.max("y") + 1).alias("y2"), F.max("x2").alias("x2")))
+    keys = instances.select("image_id", "box_id").dropDuplicates()
+    return keys.join(tight, ["image_id", "box_id"], "left").select(
+        "image_id", "box_id",
+        *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in BOX_COLS])

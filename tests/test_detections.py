@@ -99,3 +99,42 @@ def test_refine_detections(spark, folder):
         want |= {(img, b["box_id"]) for b in kept[:100]}
     got = {(r.image_id, r.box_id) for r in vision.refine_detections(spark, os.path.join(data_root(), folder)).collect()}
     assert got == want
+
+
+def _grid_boxes(runs, instances, height=40, width=48):
+    """Brute force: paint each mask on a pixel grid and read its box off the grid."""
+    import numpy as np
+    out = {}
+    for key in instances:
+        m = np.zeros((height, width), dtype=bool)
+        for (img, box, y, x1, x2) in runs:
+            if (img, box) == key and x2 > x1:
+                m[y, x1:x2] = True
+        cols, rows = np.where(m.any(axis=0))[0], np.where(m.any(axis=1))[0]
+        if cols.size:
+            out[key] = (int(rows[0]), int(cols[0]), int(rows[-1]) + 1, int(cols[-1]) + 1)
+        else:
+            out[key] = (0, 0, 0, 0)
+    return out
+
+
+def test_mask_boxes_against_pixel_grid(spark):
+    from skerry.operators.detections import mask_boxes
+    import random
+    rnd = random.Random(7)
+    instances = [(i, b) for i in range(1, 4) for b in range(1, 6)]
+    runs = []
+    for img, box in instances:
+        if (img, box) == (2, 3):
+            continue  # an instance with no pixels at all
+        for _ in range(rnd.randint(1, 6)):
+            y, x1 = rnd.randint(0, 38), rnd.randint(0, 38)
+            runs.append((img, box, y, x1, x1 + rnd.randint(-1, 5)))  # some runs are empty
+    runs.append((1, 1, 5, 7, 7))
+    runs += runs[:3]  # repeated runs
+    got = mask_boxes(
+        spark.createDataFrame(instances + [(1, 1)], "image_id long, box_id int"),
+        spark.createDataFrame(runs, "image_id long, box_id int, y int, x1 int, x2 int"))
+    rows = {(r.image_id, r.box_id): (r.y1, r.x1, r.y2, r.x2) for r in got.collect()}
+    assert got.count() == len(instances)
+    assert rows == _grid_boxes(runs, instances)
