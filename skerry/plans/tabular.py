@@ -1,11 +1,12 @@
-"""Everyday table jobs: sorting, previews, stacking, batching, point cleaning and codebooks."""
+"""Everyday table jobs: sorting, previews, stacking, batching, point cleaning, codebooks and
+catalog selection."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.operators import relational as rel
+from skerry.operators import coverage, relational as rel
 from skerry.tables import load
 
 # Reference result of sort_dataset (row order is part of the result).
@@ -93,3 +94,18 @@ def apply_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations with segment codes replaced by labels and the column renamed to its label."""
     obs = load(spark, data_dir, "observations").select("obs_id", "segment", "label")
     return rel.apply_codebook(obs, OBSERVATION_CODEBOOK)
+
+
+# Reference result of select_collections.
+SELECT_COLLECTIONS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT * FROM part WHERE p_brand = 'Brand#2'
+  UNION ALL
+  SELECT * FROM part WHERE regexp_matches(p_name, 'red|BOLT', 'i'))
+"""
+
+
+def select_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts of one brand together with the parts whose name mentions red or bolt, any case."""
+    return coverage.select_collections(load(spark, data_dir, "part"), "Brand#2", "red|BOLT",
+                  id_col="p_brand", description_col="p_name")
