@@ -29,24 +29,29 @@ SLUG_MAX_LENGTH = 25
 BROADCAST_SHEETS = 100_000
 
 
-def slug(text: str | None) -> str:
+def slug(text: str | None, max_length: int | None = SLUG_MAX_LENGTH, separator: str = "_",
+         lowercase: bool = False) -> str:
     """ASCII slug of a header cell: accents folded, runs of other characters turned into one
-    ``_``, cut to 25 characters, case kept; an empty result is ``none``."""
+    ``separator``, cut to ``max_length`` characters; an empty result is ``none``."""
     text = unicodedata.normalize("NFKD", text or "").encode("ascii", "ignore").decode("ascii")
     text = text.replace("'", "")
+    if lowercase:
+        text = text.lower()
     text = re.sub(r"[^-a-zA-Z0-9]+", "-", text)
     text = re.sub(r"-{2,}", "-", text).strip("-")
-    text = text[:SLUG_MAX_LENGTH].strip("-")
-    return text.replace("-", "_") or "none"
+    if max_length:
+        text = text[:max_length].strip("-")
+    return text.replace("-", separator) or "none"
 
 
-def unique_slugs(cells: list[str | None]) -> list[str]:
-    """Slugs of a header row, made unique by the first free ``_1``, ``_2``, ... suffix."""
+def unique_slugs(cells: list[str | None], first_suffix: int = 1, **slug_options) -> list[str]:
+    """Slugs of a header row, made unique by the first free ``_<n>`` suffix, counting from
+    ``first_suffix``."""
     taken: set[str] = set()
     out = []
     for cell in cells:
-        base = slug(cell)
-        name, i = base, 0
+        base = slug(cell, **slug_options)
+        name, i = base, first_suffix - 1
         while name in taken:
             i += 1
             name = f"{base}_{i}"
