@@ -55,3 +55,12 @@ def test_ingest_sas_unites_files(spark):
                   if r.id is not None)
     assert rows == [(1.0, "ann", None), (2.0, "bo", None), (3.0, None, -16.0), (4.0, None, 0.0)]
     assert out.count() == 5
+
+
+def test_ingest_sav_skips_files_that_are_not_system_files(spark):
+    d = tempfile.mkdtemp(prefix="skerry-sav-")
+    with open(os.path.join(d, "broken.sav"), "wb") as fh:
+        fh.write(b"not a system file at all")  # made-up damaged file
+    from skerry.sources.statfiles import ingest_sav
+    out = ingest_sav(spark, d)
+    assert out.columns == ["source_file"] and out.count() == 0
