@@ -7,8 +7,10 @@ sub-folder, so a job never overwrites or deletes anything it did not create in t
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +37,42 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
+    ship_library(spark)
     return spark
 
 
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make the Python package in ``package_dir`` importable in every executor's Python workers.
+
+    The package is zipped once per Spark context and added with ``addPyFile``, the same way
+    ``--py-files`` ships code to a cluster; the jobs' Python steps (pandas UDFs, ``mapInPandas``,
+    ``applyInPandas``) then find it wherever the executors run.
+    """
+    sc = spark.sparkContext
+    key = (sc.applicationId, os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(os.path.abspath(package_dir).rstrip("/"))
+    target = os.path.join(tempfile.mkdtemp(prefix=f"{name}-code-"), f"{name}.zip")
+    root = os.path.dirname(os.path.abspath(package_dir))
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Ship this library to the executors (see :func:`ship_package`)."""
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
