@@ -64,3 +64,41 @@ def test_ingest_sav_skips_files_that_are_not_system_files(spark):
     from skerry.sources.statfiles import ingest_sav
     out = ingest_sav(spark, d)
     assert out.columns == ["source_file"] and out.count() == 0
+
+
+def _sav(big_endian, compressed):
+    # A minimal made-up SPSS system file: a numeric, a 10-character string, three cases.
+    e = ">" if big_endian else "<"
+    head = (b"$FL2" + b"made for a test".ljust(60) + struct.pack(e + "5i", 2, 3, int(compressed), 0, 3)
+            + struct.pack(e + "d", 100.0) + b"01 Jan 25" + b"00:00:00" + b" " * 64 + b"\0\0\0")
+    rec = struct.pack(e + "6i", 2, 0, 0, 0, (5 << 16) | (8 << 8), 0) + b"N       "
+    rec += struct.pack(e + "6i", 2, 10, 0, 0, (1 << 16) | (10 << 8), 0) + b"TXT     "
+    rec += struct.pack(e + "6i", 2, -1, 0, 0, 0, 0) + b" " * 8
+    names = b"N=number_of_things"
+    rec += struct.pack(e + "4i", 7, 13, 1, len(names)) + names + struct.pack(e + "2i", 999, 0)
+    cases = [(1.5, b"first text"), (None, b"x"), (7.0, b"")]
+    if not compressed:
+        body = b"".join(struct.pack(e + "d", -1.7976931348623157e308 if n is None else n)
+                        + t.ljust(16) for n, t in cases)
+    else:
+        # Codes: 253 raw element follows, 255 system-missing, 107 the number 7, 254 eight blanks.
+        codes = [253, 253, 253, 255, 253, 254, 107, 254]
+        raws = [struct.pack(e + "d", 1.5), b"first te", b"xt      ", b"x       "]
+        body = bytes(codes) + b"".join(raws) + bytes([254, 252] + [0] * 6)
+    return head + rec + body
+
+
+def test_ingest_sav_byte_orders_and_compression(spark):
+    from skerry.sources.statfiles import ingest_sav
+    d = tempfile.mkdtemp(prefix="skerry-sav-")
+    for i, (big, comp) in enumerate([(False, False), (True, False), (False, True), (True, True)]):
+        with open(os.path.join(d, f"f{i}.sav"), "wb") as fh:
+            fh.write(_sav(big, comp))
+    out = ingest_sav(spark, d)
+    assert out.columns == ["number_of_things", "TXT", "source_file"]
+    by_file = {}
+    for r in out.collect():
+        by_file.setdefault(r.source_file.rsplit("/", 1)[1], []).append((r.number_of_things, r.TXT))
+    for rows in by_file.values():
+        assert sorted(rows, key=str) == sorted([(1.5, "first text"), (None, "x"), (7.0, "")], key=str)
+    assert len(by_file) == 4
