@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skerry.session import ship_library
+
 MODES = ("none", "square", "pad64", "crop")
 
 
@@ -103,6 +105,7 @@ def prepare_images(images: DataFrame, mode: str = "square", min_dim: int | None
     ``crop`` offsets. ``copies`` > 1 adds augmented copies (odd copies flipped left to right)
     numbered by ``copy_no``; other columns (labels) are carried along.
     """
+    ship_library(images.sparkSession)
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     if mode == "square" and not max_dim:
@@ -148,6 +151,7 @@ def score_images(images: DataFrame, model: Callable[[np.ndarray], np.ndarray],
     ``features``: the model returns a feature vector per image, kept as ``prediction``. An image
     whose pixels cannot be decoded gets a null prediction and ``error`` 1.
     """
+    ship_library(images.sparkSession)
     if output not in ("labels", "features"):
         raise ValueError("output must be 'labels' or 'features'")
     size = int(batch_size)
@@ -184,6 +188,7 @@ def detect_objects(images: DataFrame, detector: Callable[[np.ndarray], list[dict
     ``box``, ``class_id``, ``score`` and ``mask`` runs. Class names are a literal array, so
     naming needs no join.
     """
+    ship_library(images.sparkSession)
     found = images.select("image_id", "height", "width", "channels", "pixels").mapInPandas(
         lambda it: _detect_batches(it, detector),
         "image_id long, y1 int, x1 int, y2 int, x2 int, class_id int, score double, "

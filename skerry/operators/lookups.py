@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from skerry.session import write_table
+from skerry.session import ship_library, write_table
 
 ANSWER_FIELDS = [StructField("data", StringType()), StructField("error", StringType()),
                  StructField("fetched_at", TimestampType())]
@@ -65,6 +65,7 @@ def lookup_enrich(df: DataFrame, keys: Sequence[str], fetch: Callable[[dict], st
     to the cache; and the log of this run's calls. Rows with a blank key pass through without a
     call; failures are logged and attached but not cached.
     """
+    ship_library(df.sparkSession)
     keys = list(keys)
     blank = functools.reduce(lambda a, b: a | b, [_blank(k) for k in keys])
     wanted = df.where(~blank).select(*keys).distinct()
@@ -98,6 +99,7 @@ def backfill_daily(entities: DataFrame, entity_cols: Sequence[str], start: dt.da
     Returns ``(days, new_cache_rows)``; ``days`` carries ``status`` (``cached``, ``fetched``,
     ``failed`` or ``over_budget``), ``data``, ``error`` and ``fetched_at``.
     """
+    ship_library(entities.sparkSession)
     if end < start:
         raise ValueError(f"end {end} is before start {start}")
     keys = [*entity_cols, "day"]

@@ -22,7 +22,7 @@ from pyspark.sql.types import (BooleanType, ByteType, DateType, DoubleType, Floa
                                IntegerType, LongType, MapType, ShortType, StringType,
                                StructField, StructType, TimestampNTZType, TimestampType)
 
-from skerry.session import write_table
+from skerry.session import ship_library, write_table
 
 
 class RowTarget(Protocol):
@@ -88,6 +88,7 @@ def push_rows(df: DataFrame, target: RowTarget, batch_size: int = 100, mode: str
     the target to exist. Each partition sends its own batches and flushes its last, shorter
     one. Returns the batch log ``(rows, error)``, written as a table.
     """
+    ship_library(df.sparkSession)
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
     if mode == "overwrite":
@@ -137,6 +138,7 @@ def score_batches(df: DataFrame, score: Callable[[list[dict]], list[dict]],
     class list is read from the written answers. A failed batch leaves its rows unscored with
     the error.
     """
+    ship_library(df.sparkSession)
     features = features or df.columns
     keyed = df.withColumn("__rid", F.monotonically_increasing_id())
     keyed = write_table(keyed, name + "_input")  # fixed row ids for the join back
@@ -227,6 +229,7 @@ def read_paged(seeds: DataFrame, fetch: Callable[[str, object], str], paging: st
     ``limit`` caps pages per feed when the service asks for it. The pages are written as a
     table and returned from there.
     """
+    ship_library(seeds.sparkSession)
     step = PAGING[paging]
     feeds = seeds.select(F.col("seed").cast("string")).where(F.col("seed").isNotNull()).distinct()
     pages = feeds.mapInPandas(lambda it: _fetch_pages(it, fetch, step, limit), PAGES_SCHEMA)

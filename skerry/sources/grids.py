@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from skerry.session import ship_library
+
 LAYOUTS = ("first-row-header", "no-header", "json")
 SLUG_MAX_LENGTH = 25
 # Sheets whose header rows are broadcast to the data rows; more go through a shuffle join.
@@ -80,6 +82,7 @@ def read_grids(rows: DataFrame, layout: str = "first-row-header") -> DataFrame:
     The result keeps ``sheet`` and ``row_no`` first. Only the header rows (one per sheet) are
     brought to the driver's attention, to name the output columns; data rows stay distributed.
     """
+    ship_library(rows.sparkSession)
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     if layout == "json":

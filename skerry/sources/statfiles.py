@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
+from skerry.session import ship_library
+
 
 # pandas decodes an all-zero transport number (a true 0) as 16 ** -65, the smallest exponent.
 _DECODED_ZERO = 16.0 ** -65
@@ -92,6 +94,7 @@ def ingest_sas(spark: SparkSession, path: str, format: str = "sas7bdat",
     everything else is text; ``source_file`` names each row's file. Files are decoded in chunks
     of ``chunksize`` rows inside the tasks.
     """
+    ship_library(spark)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -295,6 +298,7 @@ def ingest_sav(spark: SparkSession, path: str, chunksize: int = 10000,
     whose kind differs between files becomes text. Both byte orders and bytecode compression
     are read; ``source_file`` names each row's file.
     """
+    ship_library(spark)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from skerry.session import ship_library
+
 from skerry.sources.landed import latest_pages, split_valid
 
 ITEMS = ArrayType(MapType(StringType(), StringType()))
@@ -47,6 +49,7 @@ def _folded(c: Column) -> Column:
 def flatten_work_items(pages: DataFrame, kind: str, query_date: dt.datetime | None = None) -> DataFrame:
     """One row per item of the latest valid pages of ``kind`` (``epics``, ``milestones`` or
     ``stories``), a column per item key, plus ``query_date`` (now unless given)."""
+    ship_library(pages.sparkSession)
     if kind not in FOLDED_KINDS:
         raise ValueError(f"kind must be one of {sorted(FOLDED_KINDS)}")
     valid, _ = split_valid(latest_pages(pages, kind))

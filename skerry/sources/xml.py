@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skerry.session import ship_library
+
 ARCHIVE_SCHEMA = "xml string, year int, filename string"
 
 # A document names its root element in its DOCTYPE line; the document ends at the line that
@@ -69,6 +71,7 @@ def split_xml_archives(spark: SparkSession, path: str,
     any file is opened. Each archive is one unit of work, so archives are split in parallel;
     an archive must stay below Spark's 2 GB limit for one binary file.
     """
+    ship_library(spark)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
              .option("basePath", path).load(path))
     if years:
