@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -195,8 +196,11 @@ class SavDictionary:
                 yield content[pos:pos + 8]
                 pos += 8
             return
-        if self.compression != 1:
-            raise ValueError("zlib-compressed system files are not supported")
+        if self.compression == 2:
+            content, pos = self._inflate(content), 0
+            end = len(content)
+        elif self.compression != 1:
+            raise ValueError(f"unknown compression {self.compression}")
         while pos + 8 <= end:
             codes = content[pos:pos + 8]
             pos += 8
@@ -215,6 +219,18 @@ class SavDictionary:
                 else:
                     yield num.pack(c - self.bias)
 
+    def _inflate(self, content: bytes) -> bytes:
+        """The bytecode stream of a zlib-compressed file: its blocks, listed in the trailer
+        that the header after the dictionary points to, inflated one after another."""
+        _, trailer_ofs, _ = struct.unpack(self.e + "3q", content[self.data_start:self.data_start + 24])
+        n_blocks = struct.unpack(self.e + "i", content[trailer_ofs + 20:trailer_ofs + 24])[0]
+        out = []
+        for b in range(n_blocks):
+            at = trailer_ofs + 24 + 24 * b
+            _, comp_ofs, _, comp_size = struct.unpack(self.e + "qqii", content[at:at + 24])
+            out.append(zlib.decompress(content[comp_ofs:comp_ofs + comp_size]))
+        return b"".join(out)
+
     def cases(self, content: bytes) -> Iterator[list]:
         """Decoded cases: float or None for numbers, datetime64 for dates, text for strings."""
         num = struct.Struct(self.e + "d")
@@ -295,8 +311,8 @@ def ingest_sav(spark: SparkSession, path: str, chunksize: int = 10000,
 
     Numbers are doubles (system-missing is null), variables with a date format are timestamps,
     strings are text in the file's declared encoding; long variable names are used. A variable
-    whose kind differs between files becomes text. Both byte orders and bytecode compression
-    are read; ``source_file`` names each row's file.
+    whose kind differs between files becomes text. Both byte orders, bytecode compression and
+    zlib compression are read; ``source_file`` names each row's file.
     """
     ship_library(spark)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")

@@ -66,6 +66,23 @@ def test_ingest_sav_skips_files_that_are_not_system_files(spark):
     assert out.columns == ["source_file"] and out.count() == 0
 
 
+def _zsav(big_endian):
+    # The compressed made-up file again, with its bytecode stream in one zlib block.
+    import zlib
+    e = ">" if big_endian else "<"
+    plain = _sav(big_endian, True)
+    head = bytearray(plain[:-48])  # the bytecode body is the last 48 bytes
+    head[72:76] = struct.pack(e + "i", 2)
+    block = zlib.compress(plain[-48:])
+    zheader_ofs = len(head)
+    block_ofs = zheader_ofs + 24
+    trailer_ofs = block_ofs + len(block)
+    zheader = struct.pack(e + "3q", zheader_ofs, trailer_ofs, 48)
+    trailer = struct.pack(e + "qqii", -100, 0, 0x3FF000, 1) + struct.pack(
+        e + "qqii", zheader_ofs, block_ofs, 48, len(block))
+    return bytes(head) + zheader + block + trailer
+
+
 def _sav(big_endian, compressed):
     # A minimal made-up SPSS system file: a numeric, a 10-character string, three cases.
     e = ">" if big_endian else "<"
@@ -102,3 +119,7 @@ def test_ingest_sav_byte_orders_and_compression(spark):
     for rows in by_file.values():
         assert sorted(rows, key=str) == sorted([(1.5, "first text"), (None, "x"), (7.0, "")], key=str)
     assert len(by_file) == 4
+    with open(os.path.join(d, "z.sav"), "wb") as fh:
+        fh.write(_zsav(True))
+    z = [(r.number_of_things, r.TXT) for r in ingest_sav(spark, os.path.join(d, "z.sav"), pattern=None).collect()]
+    assert sorted(z, key=str) == sorted([(1.5, "first text"), (None, "x"), (7.0, "")], key=str)
