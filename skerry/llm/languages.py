@@ -51,8 +51,7 @@ def gram_hashes(texts: list[str]) -> list[np.ndarray]:
         if n > 1:
             value = value[:-1] * np.uint64(0x100000001B3) + codes[n - 1:]
             inner = inner[:-1] & letter[n - 2:-1] if n > 2 else inner[:-1]
-        valid = inner & (letter[:len(value)] | letter[n - 1:])
-        at = np.flatnonzero(valid)
+        at = np.flatnonzero(inner if n > 2 else letter[:len(value)] | letter[n - 1:])
         hashed = (value[at] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
         grams.append(np.split((hashed >> np.uint64(64 - GRAM_BITS)).astype(np.int64),
                               np.searchsorted(at, ends[:-1])))
