@@ -1,4 +1,4 @@
-"""Dataset comparison: a full outer join of two tables on keys with per-column verdicts."""
+"""Dataset comparison: all rows of two tables matched on keys, with per-column verdicts."""
 
 from __future__ import annotations
 
@@ -25,7 +25,8 @@ def compare_datasets(left: DataFrame, right: DataFrame, keys: Sequence[str],
       ``c_isok = (x = y)``. A missing side is not ok unless ``nulls_equal`` and both are missing.
     * ``isok_summary`` comes first and is the AND of every ``c_isok``.
 
-    The join is one shuffle on the keys; adaptive execution splits a hot key across tasks.
+    Matches come from an inner join and the rest from an anti join for each side: adaptive execution
+    can split a hot key in these, but not in a full outer join.
     """
     keys = list(keys)
     if not keys:
@@ -49,7 +50,8 @@ def compare_datasets(left: DataFrame, right: DataFrame, keys: Sequence[str],
     for i in range(len(keys)):
         c = F.col(f"__k{i}_x").eqNullSafe(F.col(f"__k{i}_y"))
         cond = c if cond is None else cond & c
-    joined = lhs.join(rhs, cond, "full")
+    joined = (lhs.join(rhs, cond).unionByName(lhs.join(rhs, cond, "left_anti"), True)
+              .unionByName(rhs.join(lhs, cond, "left_anti"), True))
 
     out_cols: list[Column] = []
     flags: list[Column] = []

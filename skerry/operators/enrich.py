@@ -53,10 +53,10 @@ def expand_results(df: DataFrame, results: DataFrame, on: Sequence[tuple[str, st
 
 
 def normalise_text(c: Column) -> Column:
-    """Lower case, accents folded for Latin letters, non-alphanumerics removed."""
+    """Lower case, accents folded for Latin letters, all but letters and digits removed."""
     folded = F.translate(F.lower(F.trim(c)), "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ",
                          "aaaaaaceeeeiiiinooooouuuuyy")
-    return F.regexp_replace(folded, "[^a-z0-9]+", "")
+    return F.regexp_replace(folded, r"[^\p{L}\p{N}]+", "")
 
 
 def address_key(street: Column, city: Column, postal: Column) -> Column:

@@ -46,40 +46,33 @@ def resize_pixels(img: np.ndarray, height: int, width: int) -> np.ndarray:
 
 def _geometry(mode: str, min_dim: int | None, max_dim: int | None, min_scale: float | None,
               seed: int) -> list[Column]:
-    h, w = F.col("height").cast("double"), F.col("width").cast("double")
-    scale = F.lit(1.0)
+    """The scale, and by axis the resized length, the output's length and the offsets between them.
+
+    Images grow until the shorter side has ``min_dim`` and the scale is ``min_scale``; in ``square``
+    mode they shrink again until the longer side fits ``max_dim``. A resized image lies in the middle
+    of a larger output, and a smaller output is cut from a place that follows from the image's id.
+    """
+    sides = {"height": "y", "width": "x"}
+    lengths = [F.col(side).cast("double") for side in sides]
+    bounds = [F.lit(1.0)]
     if mode != "none":
-        if min_dim:
-            scale = F.greatest(F.lit(1.0), F.lit(float(min_dim)) / F.least(h, w))
-        if min_scale:
-            scale = F.when(scale < min_scale, F.lit(float(min_scale))).otherwise(scale)
-        if max_dim and mode == "square":
-            longest = F.greatest(h, w)
-            scale = F.when(F.round(longest * scale) > max_dim, F.lit(float(max_dim)) / longest).otherwise(scale)
-    nh = F.round(h * scale).cast("int")
-    nw = F.round(w * scale).cast("int")
-    zero = F.lit(0)
+        bounds += [F.lit(float(min_dim)) / F.least(*lengths)] if min_dim else []
+        bounds += [F.lit(float(min_scale))] if min_scale else []
+    scale = F.greatest(*bounds, F.lit(0.0))
     if mode == "square":
-        top, left = F.floor((max_dim - nh) / 2).cast("int"), F.floor((max_dim - nw) / 2).cast("int")
-        oh, ow = F.lit(max_dim), F.lit(max_dim)
-        cy = cx = zero
-    elif mode == "pad64":
-        oh = F.when(nh % 64 > 0, nh - nh % 64 + 64).otherwise(nh)
-        ow = F.when(nw % 64 > 0, nw - nw % 64 + 64).otherwise(nw)
-        top, left = F.floor((oh - nh) / 2).cast("int"), F.floor((ow - nw) / 2).cast("int")
-        cy = cx = zero
-    elif mode == "crop":
-        top = left = zero
-        oh = ow = F.lit(min_dim)
-        # A reproducible random crop: offsets drawn from a hash of the image id and the seed.
-        cy = F.pmod(F.xxhash64(F.col("image_id"), F.lit(seed), F.lit("y")), nh - min_dim + 1).cast("int")
-        cx = F.pmod(F.xxhash64(F.col("image_id"), F.lit(seed), F.lit("x")), nw - min_dim + 1).cast("int")
-    else:
-        top = left = cy = cx = zero
-        oh, ow = nh, nw
-    return [scale.alias("scale"), nh.alias("new_height"), nw.alias("new_width"), top.alias("top"),
-            left.alias("left"), oh.cast("int").alias("out_height"), ow.cast("int").alias("out_width"),
-            cy.alias("crop_y"), cx.alias("crop_x")]
+        scale = F.least(scale, F.lit(float(max_dim)) / F.greatest(*lengths))
+    columns = [scale.alias("scale")]
+    for (side, axis), length, offset in zip(sides.items(), lengths, ("top", "left")):
+        inner = F.round(length * scale)
+        outer = {"none": inner, "square": F.lit(max_dim), "pad64": F.ceil(inner / 64) * 64,
+                 "crop": F.lit(min_dim)}[mode]
+        spare = outer - inner
+        draw = F.pmod(F.xxhash64("image_id", F.lit(seed), F.lit(axis)), (1 - spare).cast("long"))
+        columns += [value.cast("int").alias(name) for name, value in (
+            (f"new_{side}", inner), (f"out_{side}", outer),
+            (offset, F.floor(F.greatest(spare, F.lit(0)) / 2)),
+            (f"crop_{axis}", F.when(spare < 0, draw).otherwise(0)))]
+    return columns
 
 
 def _prepare_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

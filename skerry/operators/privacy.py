@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from skerry.functions.hashing import is_blank, md5_bucket
+from skerry.functions.json import is_json_array
 from skerry.operators.positions import position_within_groups
 
 LITERAL_LIMIT = 200_000
@@ -90,8 +91,8 @@ def pseudonymize(df: DataFrame, col: str, d: Dictionary, out: str | None = None,
         value = F.when(keep, _lookup_literal(d, bucket))
         return _place_after(df.withColumn(target, value), col, target)
     with_bucket = df.withColumn("__bucket", F.when(keep, bucket))
-    joined = _join_lookup(with_bucket, d, "__bucket", "__word").drop("__bucket")
-    return _place_after(joined.withColumn(target, F.col("__word")).drop("__word"), col, target)
+    joined = _join_lookup(with_bucket, d, "__bucket", "__found").drop("__bucket")
+    return _place_after(joined.withColumn(target, F.col("__found")).drop("__found"), col, target)
 
 
 def pseudonymize_email(df: DataFrame, col: str, d: Dictionary, out: str | None = None,
@@ -126,7 +127,7 @@ def pseudonymize_array(df: DataFrame, col: str, d: Dictionary, out: str | None =
     if d.words is not None:
         mapped = F.transform(kept, lambda x: _lookup_literal(d, md5_bucket(x, d.size, salt)))
         value = (F.when(F.col(col).isNull(), F.lit(None).cast("string"))
-                 .when(parsed.isNull(), F.lit("??"))
+                 .when(~is_json_array(F.col(col)), F.lit("??"))
                  .otherwise(F.to_json(mapped)))
         return _place_after(df.withColumn(target, value), col, target)
     if key is None:
@@ -139,7 +140,7 @@ def pseudonymize_array(df: DataFrame, col: str, d: Dictionary, out: str | None =
                               lambda s: s["__word"])).alias("__arr"))
     joined = df.join(rebuilt, key, "left")
     value = (F.when(F.col(col).isNull(), F.lit(None).cast("string"))
-             .when(parsed.isNull(), F.lit("??"))
+             .when(~is_json_array(F.col(col)), F.lit("??"))
              .otherwise(F.coalesce(F.col("__arr"), F.lit("[]"))))
     return _place_after(joined.withColumn(target, value).drop("__arr"), col, target)
 

@@ -29,12 +29,12 @@ def validate_emails(df: DataFrame, col: str, level: int = 1, disposable: DataFra
                     mx: DataFrame | None = None, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Add ``email_is_valid`` and ``email_error`` (the first failing check, '' when valid).
 
-    The email is trimmed first. Level 1 checks the format, level 2 also rejects domains in
+    White space around the email is ignored. Level 1 checks the format, level 2 also rejects domains in
     ``disposable``, level 3 also requires the domain in ``mx``. Domains are the text after
     the last at-sign and compare case-sensitively. Domain tables are one-column tables; each
     lookup is an existence join, broadcast when the counted table size allows.
     """
-    e = F.trim(F.col(col))
+    e = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
     tmp = df.withColumn("__domain", F.substring_index(e, "@", -1))
     ok_format = F.coalesce(e.rlike(EMAIL_PATTERN), F.lit(False))
     error = F.when(~ok_format, F.lit(WRONG_FORMAT))

@@ -89,7 +89,7 @@ FROM b JOIN dict d ON d.idx = b.bucket
 
 # Reference result of validate_emails.
 VALIDATE_EMAILS_SQL = """
-WITH e AS (SELECT contact_id, email, trim(email) AS t FROM contacts),
+WITH e AS (SELECT contact_id, email, regexp_replace(email, '^\\s+|\\s+$', '', 'g') AS t FROM contacts),
 x AS (SELECT contact_id, email,
              coalesce(regexp_full_match(t, '[A-Za-z0-9.+_-]+@[A-Za-z0-9._-]+\\.[a-zA-Z]{2,10}'), false) AS ok,
              CASE WHEN strpos(t, '@') > 0 THEN reverse(split_part(reverse(t), '@', 1)) ELSE t END AS domain
@@ -132,11 +132,18 @@ def pseudonymize_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
                                       out="aliases_pseudo", key="contact_id")
 
 
-def pseudonymize_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collision-free name pseudonyms, kept as a mapping table that later runs extend."""
-    contacts = load(spark, data_dir, "contacts")
-    mapping = privacy.unique_pseudonyms(contacts, "full_name", word_dictionary(spark, data_dir))
-    return write_table(mapping, "pseudonym_mapping")
+def pseudonymize_unique(spark: SparkSession, data_dir: str,
+                        mapping: DataFrame | None = None) -> DataFrame:
+    """Collision-free name pseudonyms, kept as a table.
+
+    Give an earlier run's table as ``mapping`` to keep its pseudonyms and only add new names.
+    """
+    contacts, words = load(spark, data_dir, "contacts"), word_dictionary(spark, data_dir)
+    if mapping is None:
+        found = privacy.unique_pseudonyms(contacts, "full_name", words)
+    else:
+        found = privacy.extend_unique_pseudonyms(mapping, contacts, "full_name", words)
+    return write_table(found, "pseudonym_mapping")
 
 
 def validate_emails(spark: SparkSession, data_dir: str) -> DataFrame:

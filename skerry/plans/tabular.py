@@ -11,7 +11,7 @@ from skerry.tables import load
 
 # Reference result of sort_dataset (row order is part of the result).
 SORT_DATASET_SQL = """
-SELECT contact_id, postal, full_name FROM contacts
+SELECT * FROM contacts
 ORDER BY postal ASC NULLS LAST, contact_id
 """
 
@@ -59,8 +59,7 @@ OBSERVATION_CODEBOOK = {
 
 def sort_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts sorted by postal code (byte order, missing last), ties by contact id."""
-    contacts = load(spark, data_dir, "contacts").select("contact_id", "postal", "full_name")
-    return rel.sort_dataset(contacts, "postal", tiebreak=["contact_id"])
+    return rel.sort_dataset(load(spark, data_dir, "contacts"), "postal", tiebreak=["contact_id"])
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:

@@ -26,15 +26,14 @@ from pyspark.sql.types import ArrayType, StringType
 from skerry.session import ship_library
 
 LAYOUTS = ("first-row-header", "no-header", "json")
-SLUG_MAX_LENGTH = 25
 # Sheets whose header rows are broadcast to the data rows; more go through a shuffle join.
 BROADCAST_SHEETS = 100_000
 
 
-def slug(text: str | None, max_length: int | None = SLUG_MAX_LENGTH, separator: str = "_",
+def slug(text: str | None, max_length: int | None = None, separator: str = "_",
          lowercase: bool = False) -> str:
     """ASCII slug of a header cell: accents folded, runs of other characters turned into one
-    ``separator``, cut to ``max_length`` characters; an empty result is ``none``."""
+    ``separator``, cut to ``max_length`` characters if given; an empty result is ``none``."""
     text = unicodedata.normalize("NFKD", text or "").encode("ascii", "ignore").decode("ascii")
     text = text.replace("'", "")
     if lowercase:
@@ -46,18 +45,21 @@ def slug(text: str | None, max_length: int | None = SLUG_MAX_LENGTH, separator:
     return text.replace("-", separator) or "none"
 
 
+RESERVED = ("sheet", "row_no")
+
+
 def unique_slugs(cells: list[str | None], first_suffix: int = 1, **slug_options) -> list[str]:
     """Slugs of a header row, made unique by the first free ``_<n>`` suffix, counting from
-    ``first_suffix``."""
-    taken: set[str] = set()
+    ``first_suffix``. Column names that differ only in case count as equal, as they do in tables."""
+    taken = set(RESERVED)
     out = []
     for cell in cells:
         base = slug(cell, **slug_options)
         name, i = base, first_suffix - 1
-        while name in taken:
+        while name.lower() in taken:
             i += 1
             name = f"{base}_{i}"
-        taken.add(name)
+        taken.add(name.lower())
         out.append(name)
     return out
 
@@ -97,10 +99,10 @@ def read_grids(rows: DataFrame, layout: str = "first-row-header") -> DataFrame:
             for i in range(1, n + 1)])
     headers = headers.withColumn("slugs", _header_slugs("header"))
     names = [r.name for r in headers.select(F.posexplode("slugs").alias("pos", "name"))
-             .groupBy("name").agg(F.min(F.struct("pos", "name")).alias("first"))
-             .orderBy("first.pos", "name").collect()]
+             .groupBy(F.lower("name")).agg(F.min(F.struct("pos", "name")).alias("first"))
+             .select("first.*").orderBy("pos", "name").collect()]
     joined = rows.join(headers, "sheet").where(F.col("row_no") > F.col("header_row"))
     n = F.least(F.size("slugs"), F.size("cells"))
-    cells = F.map_from_arrays(F.slice("slugs", 1, n), F.slice("cells", 1, n))
+    cells = F.map_from_arrays(F.slice(F.transform("slugs", F.lower), 1, n), F.slice("cells", 1, n))
     return joined.withColumn("__cells", cells).select(
-        "sheet", "row_no", *[F.col("__cells").getItem(name).alias(name) for name in names])
+        "sheet", "row_no", *[F.col("__cells").getItem(name.lower()).alias(name) for name in names])

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, MapType, StringType, StructField,
                                StructType)
 
+from skerry.functions.json import is_json
+
 TEXT_MAP = MapType(StringType(), StringType())
 
 
@@ -32,8 +34,8 @@ def latest_pages(pages: DataFrame, kind: str | None = None) -> DataFrame:
 
 
 def is_valid_json(payload: Column) -> Column:
-    """True when the text parses as JSON."""
-    return F.try_parse_json(payload).isNotNull()
+    """True when the whole text is one JSON value."""
+    return is_json(payload)
 
 
 def split_valid(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +101,9 @@ def flatten_objects(pages: DataFrame, list_key: str, keys: Sequence[str],
         return parsed
     schema = StructType([StructField(list_key, ArrayType(TEXT_MAP))])
     rows = pages.select("seed", F.explode(F.from_json("payload", schema)[list_key]).alias("__o"))
-    return rows.select("seed", *[F.col("__o")[k].alias(k) for k in keys])
+    return rows.select("seed", *[
+        F.when(F.map_contains_key("__o", k), F.coalesce(F.col("__o")[k], F.lit("null"))).alias(k)
+        for k in keys])
 
 
 def explode_states(pages: DataFrame) -> DataFrame:
@@ -154,9 +158,10 @@ def top_per_day(series: DataFrame, k: int = 1000) -> DataFrame:
 def weather_days(pages: DataFrame) -> DataFrame:
     """One row per page: the first daily summary, its day, the hourly data and the payload."""
     first_day = F.get_json_object("payload", "$.daily.data[0]")
-    day = F.timestamp_seconds(F.get_json_object("payload", "$.daily.data[0].time").try_cast("long"))
+    seconds = F.get_json_object("payload", "$.daily.data[0].time").try_cast("long")
+    day = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     return pages.select(
-        "seed", "page_no", day.cast("timestamp_ntz").alias("day"),
+        "seed", "page_no", day.alias("day"),
         F.to_date(day).alias("day_date"), first_day.alias("daily_summary"),
         F.get_json_object("payload", "$.hourly.data").alias("hourly"),
         F.col("payload").alias("raw"))

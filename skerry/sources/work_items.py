@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from skerry.functions.json import is_json
 from skerry.session import ship_library
 
 from skerry.sources.landed import latest_pages, split_valid
@@ -67,7 +68,7 @@ def flatten_work_items(pages: DataFrame, kind: str, query_date: dt.datetime | No
         v = F.col("item").getItem(k)
         if mode == "values":
             # Epics fold their own text only; nested objects and lists are left as they are.
-            nested = v.startswith("{") | v.startswith("[")
+            nested = is_json(v) & (v.startswith("{") | v.startswith("["))
             v = F.when(nested, v).otherwise(_folded(v))
         cols.append(v.alias(k))
     return items.select(*cols, when.alias("query_date"))

@@ -22,29 +22,19 @@ from skerry.session import ship_library
 
 ARCHIVE_SCHEMA = "xml string, year int, filename string"
 
-# A document names its root element in its DOCTYPE line; the document ends at the line that
-# starts with that element's closing tag.
-_DOCTYPE = re.compile(r"^<!DOCTYPE (.*) SYSTEM")
+_ROOT = re.compile(r"<!DOCTYPE\s+([^\s>\[]+)|<([A-Za-z_][^\s/>]*)")
 
 
 def split_concatenated(text: str) -> Iterator[str]:
-    """Documents of a text made of XML documents written one after another.
+    """The whole documents of a text in which each starts with its XML declaration.
 
-    Lines are gathered until the closing tag of the root named by the current DOCTYPE starts a
-    line; lines of an unfinished last document are dropped.
+    A document counts as whole if it ends with the closing tag of its root, which the document type
+    or else the first element names. Anything else is left out.
     """
-    doc: list[str] = []
-    end: str | None = None
-    for line in text.splitlines(keepends=True):
-        doc.append(line)
-        if end is None:
-            found = _DOCTYPE.findall(line)
-            if found:
-                end = "</" + found[0] + ">"
-            continue
-        if line.startswith(end):
-            yield "".join(doc)
-            doc, end = [], None
+    for part in text.split("<?xml ")[1:]:
+        root = _ROOT.search(part)
+        if root and part.rstrip().endswith(f"</{root[1] or root[2]}>"):
+            yield f"<?xml {part}"
 
 
 def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -23,8 +23,19 @@ def test_slugs():
     assert slug("Città") == "Citta"
     assert slug("") == "none" and slug(None) == "none" and slug("???") == "none"
     assert slug("Postal (zip)") == "Postal_zip"
-    assert slug("A very long header name that goes on") == "A_very_long_header_name_t"
+    assert slug("A very long header name that goes on") == "A_very_long_header_name_that_goes_on"
     assert unique_slugs(["a", "a_1", "a", "a"]) == ["a", "a_1", "a_2", "a_3"]
+    assert unique_slugs(["E-mail", "e mail", "Sheet"]) == ["E_mail", "e_mail_1", "Sheet_1"]
+
+
+def test_names_that_differ_in_case_share_a_column(spark, tmp_path):
+    data = [("a", 0, ["Id", "E mail"]), ("a", 1, ["1", "x"]), ("b", 0, ["e mail", "id", "ID"]),
+            ("b", 1, ["y", "2", "3"])]
+    out = read_grids(spark.createDataFrame(data, "sheet string, row_no int, cells array<string>"))
+    out.write.parquet(str(tmp_path / "grid"))
+    got = {r["sheet"]: (r["Id"], r["e_mail"], r["ID_1"])
+           for r in spark.read.parquet(str(tmp_path / "grid")).collect()}
+    assert got == {"a": ("1", "x", None), "b": ("2", "y", "3")}
 
 
 def test_first_row_header(spark):

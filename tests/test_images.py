@@ -12,13 +12,8 @@ def _table(spark, arrays, broken=()):
     return spark.createDataFrame(rows, "image_id long, height int, width int, channels int, pixels binary")
 
 
-def _expected_square(h, w, min_dim, max_dim):
-    scale = max(1, min_dim / min(h, w))
-    if round(max(h, w) * scale) > max_dim:
-        scale = max_dim / max(h, w)
-    nh, nw = round(h * scale), round(w * scale)
-    top, left = (max_dim - nh) // 2, (max_dim - nw) // 2
-    return scale, (top, left, top + nh, left + nw)
+# Worked out by hand for sides of 50 to 80: 40 x 100 shrinks to 32 x 80, 64 x 64 stays.
+SQUARE = {1: (0.8, (24, 0, 56, 80)), 2: (1.0, (8, 8, 72, 72))}
 
 
 def test_square_pad64_and_crop(spark):
@@ -28,7 +23,7 @@ def test_square_pad64_and_crop(spark):
     table = _table(spark, arrays)
     sq = {r.image_id: r for r in img.prepare_images(table, "square", min_dim=50, max_dim=80).collect()}
     for i, a in arrays.items():
-        scale, window = _expected_square(a.shape[0], a.shape[1], 50, 80)
+        scale, window = SQUARE[i]
         assert abs(sq[i].scale - scale) < 1e-12 and tuple(sq[i].window) == window
         assert len(sq[i].pixels) == 80 * 80 * 3
     pad = {r.image_id: r for r in img.prepare_images(table, "pad64", min_dim=64).collect()}
