@@ -198,7 +198,8 @@ def train_round(model: Model, docs: DataFrame, text_col: str = "text") -> None:
 
     A task returns the change of each row of weights with the number of positions that used it; the
     changes are averaged by these numbers. They are added up in two steps, so no task holds more
-    than a share of all changes, and what reaches Spark's driver is as large as the model.
+    than a share of all changes, and what reaches Spark's driver is as large as the model. As every
+    task returns a whole model, there are only four for each core, however many files there are.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start = [model.class_weights.copy(), model.word_weights.copy()]
@@ -231,7 +232,8 @@ def train_round(model: Model, docs: DataFrame, text_col: str = "text") -> None:
         return first
 
     shape = "kind long, at long, hits binary, change binary"
-    parts = docs.select(F.col(text_col).alias("text")).mapInPandas(run, shape)
+    tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
+    parts = docs.select(F.col(text_col).alias("text")).coalesce(tasks).mapInPandas(run, shape)
     parts = parts.groupBy("kind", "at", F.pmod(F.spark_partition_id(), F.lit(64))).applyInPandas(
         lambda rows: add(rows), shape)
     for row in parts.groupBy("kind", "at").applyInPandas(add, shape).collect():
