@@ -10,7 +10,7 @@ draws the same documents again.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -148,26 +148,33 @@ def calibrate(cells: DataFrame, budget: float) -> DataFrame:
 
 def sample_mixture(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
                    budget: float = BUDGET, id_col: str = "doc_id", text_col: str = "text",
-                   seed: int = 1) -> DataFrame:
+                   seed: int = 1, columns: Sequence[str] | None = None) -> DataFrame:
     """The documents drawn, with ``topic``, ``n_tokens`` and ``probability``.
 
+    Texts are read once: what follows from them is written with the ``columns`` to return, which are
+    all by default. Leaving out the text saves writing it.
+
     Expected tokens are ``budget`` times those there are. Null sources and languages count as
     ``unknown``; documents without words are never drawn; repeated rows are drawn alike. Columns of
     ``docs`` with the names of the added ones are replaced. An empty table gives an empty result.
     """
-    docs = docs.drop("topic", "n_tokens", "probability")
-    placed = add_cell(docs, learn_topics(docs, id_col, text_col), text_col)
+    added = ("topic", "n_tokens", "probability")
+    docs = docs.drop(*added)
+    columns = [c for c in columns or docs.columns if c not in added]
+    chance = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 40))
+    placed = add_cell(docs, learn_topics(docs, id_col, text_col), text_col).withColumn(
+        "__chance", chance / float(1 << 40))
+    placed = write_table(placed.select(*columns, "__cell", "n_tokens", "__chance"),
+                         "mixture-documents")
     cells = write_table(placed.groupBy("__cell").agg(F.sum("n_tokens").alias("tokens")).select(
         "__cell.*", "tokens"), "mixture-cells")
     rates = write_table(calibrate(rake(cells, targets or {}), budget).select(
         F.struct(*DIMENSIONS).alias("__cell"), "probability"), "mixture-rates")
-    chance = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 40))
     return placed.where("n_tokens > 0").join(rates, "__cell").where(
-        chance / float(1 << 40) < F.col("probability")).select(
-        *docs.columns, F.col("__cell.topic").alias("topic"), "n_tokens", "probability")
+        F.col("__chance") < F.col("probability")).select(
+        *columns, F.col("__cell.topic").alias("topic"), "n_tokens", "probability")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn so that large sources and languages weigh less: half of all tokens."""
-    drawn = sample_mixture(load(spark, data_dir, "documents"))
-    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
+    return sample_mixture(load(spark, data_dir, "documents"), columns=["doc_id", "source", "lang"])
