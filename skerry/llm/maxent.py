@@ -31,10 +31,12 @@ END = b"\n"  # no word contains white space
 CLASS_WORDS = 64
 HEAD_CLASSES = 32
 TAIL_CLASSES = 32
-KNOWN_WORDS = 1 << 16  # counts that every task holds; the counts of other words are joined
+KNOWN_WORDS = 1 << 18  # counts that every task holds at most; the counts of other words are joined
+CONTEXT_WORDS = 1 << 16
 CLASS_ROWS = 1 << 13
 WORD_ROWS = 1 << 14
 BLOCK = 8192  # positions in one array step
+STEPWISE = 24  # rows of one key that are added in step with those of other keys
 STEP = 0.3
 SMOOTHING = 0.1
 _HEAD = CLASS_WORDS * HEAD_CLASSES
@@ -78,7 +80,12 @@ class Model:
         return codes, np.cumsum([len(w) for w in words]), words
 
     def contexts(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Three hashes a position: previous word, the one before it, and both."""
+        """Three hashes a position: previous word, the one before it, and both.
+
+        Words that are too rare to say much as a context stand for their tail class.
+        """
+        codes = np.where(codes < CONTEXT_WORDS, codes,
+                         KNOWN_WORDS - HEAD_CLASSES + self.classes[codes])
         start = KNOWN_WORDS + TAIL_CLASSES
         firsts = np.r_[0, ends[:-1]]
         one = np.r_[start, codes[:-1]]
@@ -110,23 +117,40 @@ def _logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    np.exp(np.minimum(logits, 80, out=logits), out=logits)  # far from overflow in 32 bits
+    """Softmax in place. The exponential is (1 + u + u * u / 2) ** 256 with u = x / 256, which is
+    positive for every x and takes array steps alone; its small error is part of the model."""
+    np.minimum(logits, 80, out=logits)  # far from overflow in 32 bits
+    logits *= 0.5 ** 0.5 / 256
+    logits += 0.5 ** 0.5
+    logits *= logits  # (1 + u) ** 2 / 2
+    logits += 0.5
+    for _ in range(8):
+        logits *= logits
     logits *= 1 / (logits @ np.ones(logits.shape[1], np.float32))[:, None]
     return logits
 
 
-def _added_up(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of the rows of ``values`` by sorted key: neighbours of equal key are added in pairs
-    until one row a key is left, which takes far fewer array steps than adding row by row."""
-    while True:
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        if len(starts) == len(keys):
-            return values, keys
-        odd = (np.arange(len(keys)) - np.repeat(starts, np.diff(np.r_[starts, len(keys)]))) & 1
-        second = np.flatnonzero(odd)
-        values[second - 1] += values[second]
-        kept = np.flatnonzero(odd == 0)
-        values, keys = values.take(kept, axis=0), keys[kept]
+def _sums_by_key(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the rows of ``values`` by key, and the keys.
+
+    Keys are taken from the most frequent to the rarest. Step i then adds the i-th row of all keys
+    that have one, which are the first ones; what the few very frequent keys have left is added up
+    key by key.
+    """
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    sizes = np.diff(np.r_[starts, len(keys)])
+    by_size = np.argsort(-sizes, kind="stable")
+    starts, sizes = starts[by_size], sizes[by_size]
+    total = values.take(order[starts], axis=0)
+    more = np.searchsorted(-sizes, -np.arange(1, STEPWISE + 1), side="left")  # keys with over i rows
+    for i, n in enumerate(more[:-1], 1):
+        total[:n] += values.take(order[starts[:n] + i], axis=0)
+    for key in range(more[-1]):
+        rest = order[starts[key] + STEPWISE:starts[key] + sizes[key]]
+        total[key] += np.ones(len(rest), np.float32) @ values.take(rest, axis=0)
+    return total, ordered[starts]
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -151,11 +175,24 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return write_table(counted.groupBy("word", "tail").agg(F.sum("n").alias("n")), "word-counts")
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent words, at most ``KNOWN_WORDS``, without sorting all of them: a word is in
+    from the least band of counts on whose words, with those of higher bands, are not too many."""
+    band = F.floor(F.log2("n") * 64)
+    held, least = 0, 1 << 20
+    for row in sorted(counts.groupBy(band.alias("band")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > KNOWN_WORDS:
+            break
+        least = row["band"]
+    return counts.where(band >= least)
+
+
 def new_model(counts: DataFrame) -> Model:
     """A model with the counts' own frequencies and no context weights yet."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = [(bytes(r["word"]), r["tail"], r["n"])
-           for r in counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()]
+    top = sorted(((bytes(r["word"]), r["tail"], r["n"]) for r in _frequent(counts).collect()),
+                 key=lambda r: (-r[2], r[0]))
     head = sorted(top[:_HEAD], key=lambda r: r[0][::-1])  # similar endings share a class
     held = head + top[_HEAD:]
     smoothed = np.array([n for *_, n in held], float) + SMOOTHING
@@ -185,8 +222,7 @@ def _descend(weights: np.ndarray, squares: np.ndarray, hits: np.ndarray, rows: n
              gradient: np.ndarray) -> None:
     """One adaptive step on the rows of each feature; positions of a row are added up first."""
     for own in rows:
-        order = np.argsort(own, kind="stable")
-        total, at = _added_up(gradient.take(order, axis=0), own[order])
+        total, at = _sums_by_key(gradient, own)
         hits += np.bincount(own, minlength=len(hits))
         squares[at] += np.einsum("ij,ij->i", total, total) / total.shape[1]
         total *= (STEP / np.sqrt(squares[at] + 1e-3))[:, None]
