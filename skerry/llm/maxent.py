@@ -12,6 +12,7 @@ updates: each task steps through its texts from the current weights, and the cha
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -270,8 +271,8 @@ def train_round(model: Model, docs: DataFrame, text_col: str = "text") -> None:
     shape = "kind long, at long, hits binary, change binary"
     tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
     parts = docs.select(F.col(text_col).alias("text")).coalesce(tasks).mapInPandas(run, shape)
-    parts = parts.groupBy("kind", "at", F.pmod(F.spark_partition_id(), F.lit(64))).applyInPandas(
-        lambda rows: add(rows), shape)
+    share = F.pmod(F.spark_partition_id(), F.lit(math.isqrt(tasks)))
+    parts = parts.groupBy("kind", "at", share).applyInPandas(lambda rows: add(rows), shape)
     for row in parts.groupBy("kind", "at").applyInPandas(add, shape).collect():
         weights = model.word_weights if row["kind"] else model.class_weights
         hits = np.frombuffer(row["hits"], np.int64)
