@@ -33,8 +33,7 @@ def _ridge(x: np.ndarray, y: np.ndarray, w: np.ndarray, alpha: float) -> tuple[n
 
 def explain_rows(rows: DataFrame, train: DataFrame, model: PipelineModel, id_col: str,
                  numeric: Sequence[str], categorical: Sequence[str], n: int = 1000,
-                 kernel_width: float = 10.0, alpha: float = 1.0, limit: int | None = None,
-                 seed: int = 0) -> DataFrame:
+                 kernel_width: float = 10.0, alpha: float = 1.0, seed: int = 0) -> DataFrame:
     """Explanations of each row, as one table holding two kinds of rows (split them with
     ``explanation_parts``): coefficients ``(_exp_id, feature, coef_<class>...)`` and one
     summary row per explained row ``(_exp_id, features, r2_score, kernel_distance_avg,
@@ -52,8 +51,6 @@ def explain_rows(rows: DataFrame, train: DataFrame, model: PipelineModel, id_col
     local = scored.orderBy("sample_id").toPandas()  # bounded: n rows
     probs = np.vstack(local["probability"].to_numpy())
     feature_names = numeric + categorical
-    if limit is not None:
-        rows = rows.orderBy(id_col).limit(limit)
     to_explain = predict(model, rows, copy_cols=[id_col, *numeric, *categorical])
 
     base_num = np.column_stack([

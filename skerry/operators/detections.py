@@ -140,8 +140,9 @@ def average_precision(boxes: DataFrame, matches: DataFrame) -> DataFrame:
              .withColumn("__k", F.row_number().over(order))
              .withColumn("__tp", F.sum("__hit").over(order.rowsBetween(Window.unboundedPreceding, 0)))
              .withColumn("__prec", F.col("__tp") / F.col("__k")))
+    back = Window.partitionBy("image_id").orderBy(F.col("__k").desc())
     steps = steps.withColumn("__env", F.max("__prec").over(
-        order.rowsBetween(0, Window.unboundedFollowing)))
+        back.rowsBetween(Window.unboundedPreceding, 0)))
     per_image = steps.groupBy("image_id").agg(
         F.sum(F.when(F.col("__hit") == 1, F.col("__env")).otherwise(0.0)).alias("__area"))
     return truth.join(per_image, "image_id", "left").select(
