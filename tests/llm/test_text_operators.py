@@ -77,6 +77,22 @@ def test_toxicity_from_positive_and_unlabelled_rows(spark):
     assert toxicity.drop_toxic(docs, untaught).count() == 602
 
 
+def test_toxicity_of_a_rare_language(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    common, rare = ([f"{k}{chr(97 + i)}{chr(97 + j)}" for i in range(6) for j in range(20)] for k in "wz")
+    rows = []
+    for i in range(6000):  # made-up insults in every fifth text; one text in 50 is in the rare language
+        words, insult, n = (rare, "rareinsult", i // 50) if i % 50 == 0 else (common, "badword", i)
+        rows.append((i, " ".join([*rng.choice(words, 30), *[insult] * (n % 5 == 0)]), None))
+    docs = _docs(spark, rows)
+    toxic = {i for i, text, _ in rows if "rareinsult" in text or "badword" in text}
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(3000)], "doc_id long, toxic int")
+    for driver_bytes in (toxicity.DRIVER_BYTES, 0):  # learned on the driver, then on the executors
+        monkeypatch.setattr(toxicity, "DRIVER_BYTES", driver_bytes)
+        kept = toxicity.drop_toxic(docs, toxicity.train(docs, labels))
+        assert {r.doc_id for r in kept.collect()} == set(range(6000)) - toxic
+
+
 def _greedy(pieces, data):
     at = count = 0
     while at < len(data):
