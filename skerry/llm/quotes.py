@@ -1,9 +1,10 @@
 """Conversations in reply order, rebuilt from the passages that messages quote.
 
 Quoted lines start with one ``>`` for each level. Lines of equal level in a row form a passage; its
-text, with case and white space evened out, is hashed. A quoted passage is linked to the latest
-earlier message of its conversation that wrote it, and a message replies to the one whose passage it
-quotes at the lowest level. What remains of a message is its text without quotes.
+text, with case and white space evened out, is hashed, and so is each of its paragraphs and lines, as
+many replies quote only part of a message. Each quoted piece is linked to the latest earlier message
+of its conversation that wrote it, and a message replies to the one that it quotes at the lowest
+level, and most of there. What remains of a message is its text without quotes.
 """
 
 from __future__ import annotations
@@ -41,6 +42,17 @@ def passages(text: Column) -> Column:
     return F.get(F.transform(F.array(lines), grouped), F.lit(0))
 
 
+def _pieces(text: Column) -> Column:
+    """A passage as a whole (size 0), its paragraphs (1) and its lines (2), where they differ."""
+    def cut(size: int, pattern: str) -> Column:
+        parts = F.transform(F.split(text, pattern), lambda x: F.struct(F.lit(size).alias("size"), x.alias("text")))
+        return F.when(text.rlike(pattern), parts).otherwise(F.array().cast(
+            "array<struct<size:int,text:string>>"))
+
+    return F.concat(F.array(F.struct(F.lit(0).alias("size"), text.alias("text"))),
+                    cut(1, r"\n\s*\n"), cut(2, r"\n"))
+
+
 def order_replies(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
                   role_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row a message: its thread, its place there and its text without quotes.
@@ -50,25 +62,34 @@ def order_replies(messages: DataFrame, conv_col: str = "conv_id", turn_col: str
     and ``position`` (from 0 within the thread, by depth, then turn).
 
     Repeated rows count once. Messages that share a turn share a parent; a null turn, a null text or
-    a quote that nobody wrote leaves a message a thread of its own. Blank passages are never linked.
+    a quote that nobody wrote leaves a message a thread of its own. Blank passages are never linked,
+    nor are quotes of less than a line.
     Conversations of any size are spread over tasks by conversation and passage or turn.
     """
     rows = messages.select(F.col(conv_col).alias("conv"), F.col(turn_col).cast("long").alias("turn"),
                            F.col(role_col).alias("role"), F.col(text_col).alias("raw")).distinct()
     parsed = cut_lineage(rows.select("conv", "turn", "role", F.xxhash64("raw").alias("digest"),
                                      passages(F.col("raw")).alias("parts")))
-    part = parsed.where("turn IS NOT NULL").select(
-        "conv", "turn", F.explode_outer("parts").alias("part"))
-    plain = F.trim(F.regexp_replace(F.lower("part.text"), r"\s+", " "))
-    part = part.select("conv", "turn", F.col("part.level").alias("level"), plain.alias("plain")).where(
-        "plain != ''").select("conv", "turn", "level", F.xxhash64("plain").alias("passage")).distinct()
-    # At equal turns own passages come last, so a quote only sees earlier turns.
+    part = parsed.where("turn IS NOT NULL").select("conv", "turn", F.posexplode("parts").alias("at", "part"))
+    piece = part.select("conv", "turn", "at", F.col("part.level").alias("level"),
+                        F.explode(_pieces(F.col("part.text"))).alias("piece"))
+    plain = F.trim(F.regexp_replace(F.lower("piece.text"), r"\s+", " "))
+    quoted = F.col("level") > 0
+    piece = piece.select("conv", "turn", "level", F.when(quoted, F.col("at")).alias("at"),
+                         F.when(quoted, F.col("piece.size")).alias("size"), plain.alias("plain")).where(
+        "plain != ''").select("conv", "turn", "level", "at", "size", F.xxhash64("plain").alias("passage"),
+                              F.length("plain").alias("chars")).distinct()
+    # At equal turns own pieces come last, so a quote only sees earlier turns.
     own = F.when(F.col("level") == 0, F.col("turn"))
-    linked = prefix_aggregates(part, ["conv", "passage"], ["turn", F.desc("level")],
+    linked = prefix_aggregates(piece, ["conv", "passage"], ["turn", F.desc("level")],
                                [("origin", "max", own, False)])
     quotes = linked.where("level > 0 AND origin IS NOT NULL AND origin < turn")
-    parents = quotes.groupBy("conv", "turn").agg(
-        F.max_by("origin", F.struct(-F.col("level"), F.col("origin"))).alias("parent"))
+    # The pieces of one size don't overlap, so a passage counts with the size that matches most.
+    matched = quotes.groupBy("conv", "turn", "level", "origin", "at").agg(F.greatest(*[
+        F.coalesce(F.sum(F.when(F.col("size") == size, F.col("chars"))), F.lit(0)) for size in range(3)
+    ]).alias("chars")).groupBy("conv", "turn", "level", "origin").agg(F.sum("chars").alias("chars"))
+    parents = matched.groupBy("conv", "turn").agg(
+        F.max_by("origin", F.struct(-F.col("level"), F.col("chars"), F.col("origin"))).alias("parent"))
 
     chains = _chains(parsed.where("turn IS NOT NULL").select("conv", "turn").distinct(), parents)
     found = parsed.join(chains.withColumnRenamed("conv", "c").withColumnRenamed("turn", "t"),

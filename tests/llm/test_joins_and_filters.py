@@ -99,3 +99,15 @@ def test_reply_order(spark):
         (None, 0, 0, 0, said[0]), (0, 0, 1, 1, "No, at two."), (1, 0, 2, 3, "Fine."), (0, 0, 1, 2, "Yes!"),
         (None, 4, 0, 0, "Hm.")]
     assert found[2, 1][:2] == (None, 1) and found[1, 5][4] == "" and found[None, None][0] is None
+
+
+def test_replies_that_quote_parts(spark):
+    # Made-up messages that quote a line, a rewrapped paragraph or several parts of others.
+    said = {0: "Hello all,\n\nthe boat leaves at nine\nfrom the old pier.\n\nWho brings food?",
+            1: "Hello all,\nI am late.", 2: "> Who brings food?\nI do.",
+            3: "> the boat leaves at\n> nine from the old pier.\nGood.",
+            4: "> Hello all,\nHello!\n> from the old pier.\nWhich one?\n> Who brings food?\nNot me.",
+            5: "> > Who brings food?\n> Which one?\nThe northern one.", 6: "> brings\nWhat?"}
+    got = quotes.order_replies(spark.createDataFrame(
+        [(1, t, "user", x) for t, x in said.items()], "conv_id long, turn long, role string, text string"))
+    assert {r.turn: r.parent for r in got.collect()} == {0: None, 1: None, 2: 0, 3: 0, 4: 0, 5: 4, 6: None}
