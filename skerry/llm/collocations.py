@@ -30,7 +30,6 @@ _HELD = 1 << 19  # words or phrases that a task adds up before it hands them on
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS,
                          b"abcdefghijklmnopqrstuvwxyz " + b"." * len(_ENDS))
-_COUNTED = "lang string, phrase string, longer boolean, n long"
 
 
 def words(text: str) -> list[bytes]:
@@ -159,9 +158,9 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     found: Counter = Counter()
 
     def handed_on() -> pd.DataFrame:
-        rows = [(lang, word.decode(), False, n) for (lang, word), n in found.items()]
+        rows = [(lang, word.decode(), n) for (lang, word), n in found.items()]
         found.clear()
-        return pd.DataFrame(rows, columns=["lang", "phrase", "longer", "n"])
+        return pd.DataFrame(rows, columns=["lang", "phrase", "n"])
 
     for batch in batches:
         for langs, texts in _texts(batch):
@@ -177,15 +176,20 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _count_phrases(batches: Iterator[pd.DataFrame], trie: Trie) -> Iterator[pd.DataFrame]:
-    """How often the phrases of ``trie`` occur, and those of one more word that may be as frequent."""
+    """How often the phrases of ``trie`` occur, and those of one more word that may be as frequent.
+
+    A phrase is given by its number in the trie, less one and negative. A longer one is given by the
+    phrases that it holds: the first in the upper, the second in the lower 32 bits.
+    """
     total = np.zeros(len(trie.phrases), np.int64)
-    last = np.array([p.rpartition(" ")[2] for p in trie.phrases], object)
-    pairs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    codes, times = [], []
 
-    def longer() -> pd.DataFrame:
-        one, two = pairs >> 32, pairs & 0xFFFFFFFF
-        return pd.DataFrame({"lang": trie.langs[one], "phrase": trie.phrases[one] + " " + last[two],
-                             "longer": True, "n": times})
+    def handed_on() -> pd.DataFrame:
+        code, where = np.unique(np.concatenate([np.zeros(0, np.int64), *codes]), return_inverse=True)
+        n = np.bincount(where, np.concatenate([np.zeros(0, np.int64), *times]), len(code)).astype(np.int64)
+        codes.clear()
+        times.clear()
+        return pd.DataFrame({"code": code, "n": n})
 
     for batch in batches:
         for langs, texts in _texts(batch):
@@ -195,16 +199,26 @@ def _count_phrases(batches: Iterator[pd.DataFrame], trie: Trie) -> Iterator[pd.D
             found = trie.find(text, starts, np.repeat([root[lang] for lang in langs], [len(t) for t in texts]))
             total += np.bincount(found[found >= 0], minlength=len(total))
             both = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0))
-            new, n = np.unique(found[both] << 32 | found[both + 1], return_counts=True)
-            seen, where = np.unique(np.append(pairs, new), return_inverse=True)
-            pairs, times = seen, np.bincount(where, np.append(times, n), len(seen)).astype(np.int64)
-            if len(pairs) > _HELD:
-                yield longer()
-                pairs, times = pairs[:0], times[:0]
-    yield longer()
+            code, n = np.unique(found[both] << 32 | found[both + 1], return_counts=True)
+            codes.append(code)
+            times.append(n)
+            if sum(map(len, codes)) > 8 * _HELD:
+                yield handed_on()
+    yield handed_on()
     there = np.flatnonzero(total)
-    yield pd.DataFrame({"lang": trie.langs[there], "phrase": trie.phrases[there], "longer": False,
-                        "n": total[there]})
+    yield pd.DataFrame({"code": -1 - there, "n": total[there]})
+
+
+def _name_phrases(batches: Iterator[pd.DataFrame], trie: Trie) -> Iterator[pd.DataFrame]:
+    """The phrases behind the numbers that :func:`_count_phrases` gives."""
+    last = np.array([p.rpartition(" ")[2] for p in trie.phrases], object)
+    for batch in batches:
+        code = batch["code"].to_numpy()
+        longer = code >= 0
+        first = np.where(longer, code >> 32, -1 - code)
+        phrase = trie.phrases[first]
+        phrase[longer] += " " + last[code[longer] & 0xFFFFFFFF]
+        yield pd.DataFrame({"lang": trie.langs[first], "phrase": phrase, "longer": longer, "n": batch["n"]})
 
 
 def _count_by_shuffle(texts: DataFrame, size: int) -> DataFrame:
@@ -231,11 +245,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, text_col: str = "text",
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).alias("text")).where("text != ''")
 
-    def summed(counted: DataFrame) -> DataFrame:
-        return cut_lineage(counted.groupBy("lang", "phrase", "longer").agg(F.sum("n").alias("n"))
-                           .where(F.col("n") >= F.when(F.col("phrase") == "", 1).otherwise(least)))
-
-    found = summed(texts.mapInPandas(_count_words, _COUNTED))
+    found = cut_lineage(
+        texts.mapInPandas(_count_words, "lang string, phrase string, n long").groupBy("lang", "phrase")
+        .agg(F.sum("n").alias("n")).where(F.col("n") >= F.when(F.col("phrase") == "", 1).otherwise(least)))
     totals = found.where("phrase = ''").select("lang", F.col("n").alias("total"))
     maybe = found.where("phrase != ''")
     counts = []
@@ -245,7 +257,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100, text_col: str = "text",
             if rows.empty:
                 break
             trie = spark.sparkContext.broadcast(Trie(rows["lang"], rows["phrase"]))
-            read = summed(texts.mapInPandas(lambda b, t=trie: _count_phrases(b, t.value), _COUNTED))
+            read = texts.mapInPandas(lambda b, t=trie: _count_phrases(b, t.value), "code long, n long")
+            read = read.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            read = cut_lineage(read.mapInPandas(lambda b, t=trie: _name_phrases(b, t.value),
+                                                "lang string, phrase string, longer boolean, n long"))
             trie.destroy()
             exact, maybe = read.where("NOT longer"), read.where("longer")
         else:

@@ -87,7 +87,7 @@ def test_tasks_hand_on_parts_of_their_counts(spark, monkeypatch):
     assert {k: n for k, n in found.items() if k[1]} == want
     trie = Trie(*zip(*want, strict=True))
     pairs = Counter()
-    for part in collocations._count_phrases(iter(batches), trie):
+    for part in collocations._name_phrases(collocations._count_phrases(iter(batches), trie), trie):
         pairs.update({(r.lang, r.phrase): r.n for r in part.itertuples() if r.longer})
     assert pairs == {(lang, " ".join(p)): n for lang, f in _counts(rows[:60]).items()
                      for p, n in f.items() if len(p) == 2}
