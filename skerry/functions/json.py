@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,10 +11,13 @@ def is_json(text: Column) -> Column:
 
     Spark's parsers stop after the first value. Inside brackets anything that follows it breaks the
     array, so the text is counted as the only member of one.
+
+    Objects may repeat a key. Spark refuses that unless the session allows it, so this does.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.coalesce(alone & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
 def is_json_array(text: Column) -> Column:
-    return is_json(text) & F.ltrim(text).startswith("[")
+    return is_json(text) & text.rlike(r"^[ \t\r\n]*\[")

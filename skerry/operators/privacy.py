@@ -114,12 +114,11 @@ def pseudonymize_email(df: DataFrame, col: str, d: Dictionary, out: str | None =
 
 
 def pseudonymize_array(df: DataFrame, col: str, d: Dictionary, out: str | None = None,
-                       salt: str = "", key: str | None = None) -> DataFrame:
+                       salt: str = "") -> DataFrame:
     """Map each member of a JSON array text; blank members are dropped, order is kept.
 
     Null stays null; text that is not a JSON array gives '??'. The result is compact JSON.
-    With a large dictionary the members are exploded and joined, so ``key`` (a unique row
-    key) is needed to put each array back together.
+    With a large dictionary the members of each distinct array are joined to it.
     """
     target = out or col
     parsed = F.from_json(F.col(col), ArrayType(StringType()))
@@ -130,15 +129,14 @@ def pseudonymize_array(df: DataFrame, col: str, d: Dictionary, out: str | None =
                  .when(~is_json_array(F.col(col)), F.lit("??"))
                  .otherwise(F.to_json(mapped)))
         return _place_after(df.withColumn(target, value), col, target)
-    if key is None:
-        raise ValueError("a unique row key is needed with a large dictionary")
-    members = (df.select(key, F.posexplode(kept).alias("__pos", "__m"))
+    members = (df.select(F.col(col).alias("__text"), kept.alias("__kept")).distinct()
+               .select("__text", F.posexplode("__kept").alias("__pos", "__m"))
                .withColumn("__bucket", md5_bucket(F.col("__m"), d.size, salt)))
     members = _join_lookup(members, d, "__bucket", "__word")
-    rebuilt = members.groupBy(key).agg(
+    rebuilt = members.groupBy("__text").agg(
         F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("__pos", "__word"))),
                               lambda s: s["__word"])).alias("__arr"))
-    joined = df.join(rebuilt, key, "left")
+    joined = df.join(rebuilt, F.col(col) == F.col("__text"), "left").drop("__text")
     value = (F.when(F.col(col).isNull(), F.lit(None).cast("string"))
              .when(~is_json_array(F.col(col)), F.lit("??"))
              .otherwise(F.coalesce(F.col("__arr"), F.lit("[]"))))

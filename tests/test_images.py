@@ -27,7 +27,8 @@ def test_square_pad64_and_crop(spark):
         assert abs(sq[i].scale - scale) < 1e-12 and tuple(sq[i].window) == window
         assert len(sq[i].pixels) == 80 * 80 * 3
     pad = {r.image_id: r for r in img.prepare_images(table, "pad64", min_dim=64).collect()}
-    assert (pad[1].height, pad[1].width) == (64, 192)  # scaled by 1.6 to 64 x 160, then padded and tuple(pad[2].window) == (0, 0, 64, 64)
+    assert (pad[1].height, pad[1].width) == (64, 192)  # scaled by 1.6 to 64 x 160, then padded
+    assert tuple(pad[2].window) == (0, 0, 64, 64)
     out = np.frombuffer(pad[2].pixels, np.uint8).reshape(64, 64, 3)
     assert np.array_equal(out, arrays[2])
     crops = img.prepare_images(table, "crop", min_dim=32, copies=2, seed=5).collect()

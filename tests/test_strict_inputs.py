@@ -1,9 +1,11 @@
 """Inputs at the edges: made-up rows with results worked out by hand."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skerry.functions.json import is_json, is_json_array
 from skerry.operators import compare, enrich, privacy, quality
@@ -13,11 +15,21 @@ from skerry.streaming import streams
 
 
 def test_json_must_be_one_whole_value(spark):
-    texts = ['{"a": 1}', '{"a": 1} x', '["a"]', '["a"] junk', "['a']", "", "1, 2", None, " [1]"]
+    texts = ['{"a": 1}', '{"a": 1} x', '["a"]', '["a"] junk', "['a']", "", "1, 2", None, " [1]",
+             '{"a": 1, "a": 2}', "\r\n\t[2]"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
         is_json(F.col("t")), is_json_array(F.col("t"))).collect()
-    assert [r[0] for r in rows] == [True, False, True, False, False, False, False, False, True]
-    assert [r[1] for r in rows] == [False, False, True, False, False, False, False, False, True]
+    assert [r[0] for r in rows] == [True, False, True, False, False, False, False, False, True, True, True]
+    assert [r[1] for r in rows] == [False, False, True, False, False, False, False, False, True, False, True]
+
+
+def test_pages_may_repeat_a_key(spark):
+    page = '{"records": [{"id": "r1", "fields": {"a": "x", "a": "y"}}, {"id": "r2"}]}'
+    pages = spark.createDataFrame([("s", 1, "records", page, dt.datetime(2025, 1, 1))],
+                                  "seed string, page_no int, source_kind string, payload string, fetched_at timestamp")
+    kept = landed.usable_pages(pages, "records")
+    rows = landed.unwrap_records(kept, StructType([StructField("a", StringType())])).collect()
+    assert [(r.record_id, r.a) for r in rows] == [("r1", "y"), ("r2", None)]
 
 
 def test_email_may_stand_between_tabs_and_line_ends(spark):
@@ -38,9 +50,14 @@ def test_a_dictionary_held_as_a_table_gives_the_same_pseudonyms(spark):
 
 
 def test_text_after_an_array_is_no_array(spark):
-    df = spark.createDataFrame([('["a"] junk',), ("['a']",)], "aliases string")
-    got = privacy.pseudonymize_array(df, "aliases", _words(spark), out="p").collect()
-    assert [r.p for r in got] == ["??", "??"]
+    texts = ['["a"] junk', "['a']", '\n["a", " ", "b"]', '["a", "b"]', "[]", None]
+    df = spark.createDataFrame([(t,) for t in [*texts, texts[3]]], "aliases string")
+    for words in (_words(spark), _words(spark, literal_limit=0)):
+        got = [(r.aliases, r.p) for r in privacy.pseudonymize_array(df, "aliases", words, out="p").collect()]
+        found = dict(got)
+        assert len(got) == 7 and [found[t] for t in texts[:2]] == ["??", "??"]
+        assert found[texts[2]] == found[texts[3]] and len(json.loads(found[texts[2]])) == 2
+        assert (found["[]"], found[None]) == ("[]", None)
 
 
 def test_addresses_in_other_scripts_differ(spark):
