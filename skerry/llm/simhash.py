@@ -124,6 +124,14 @@ def _group_links(values: np.ndarray, starts: np.ndarray, max_bits: int) -> pd.Da
                          "b": np.r_[b[close], more[:, 1]].view(np.int64)})
 
 
+def _named_groups(prints: DataFrame, id_col: str, max_bits: int) -> DataFrame:
+    """(fingerprint, part, first_id) for each distinct fingerprint; linked ones share a part."""
+    firsts = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
+    parts = connected_components(close_links(firsts, max_bits), "a", "b")
+    return firsts.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("part"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """(id, fingerprint, component_id) for every row of ``docs``.
@@ -137,21 +145,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fingerprint, null if no row with an id is linked. An empty table gives an empty result.
     """
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
-    firsts = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
-    parts = connected_components(close_links(firsts, max_bits), "a", "b")
-    named = firsts.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("part"))
+    named = _named_groups(prints, id_col, max_bits)
     ids = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
     named = named.join(ids, "part").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         id_col, F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` whose id names their group of near duplicates, one row per id."""
-    found = near_duplicates(docs, id_col, **options)
-    kept = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by id and text, so different texts under one id, or without an id, each keep a
+    row unless they are near duplicates. A group keeps a row without an id only if none has one.
+    """
+    texts = F.coalesce(F.xxhash64(text_col), F.lit(0))
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), texts.alias("hash"))
+    prints = cut_lineage(fingerprints(docs.select(row.alias("row"), text_col), "row", text_col, shingle_words))
+    groups = _named_groups(prints, "row", max_bits)
+    kept = groups.groupBy("part").agg(F.min("first_id").alias("kept")).select("kept")
+    return (docs.withColumn("__row", row).join(kept, F.col("__row") == F.col("kept"), "left_semi")
+            .dropDuplicates(["__row"]).select(*docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

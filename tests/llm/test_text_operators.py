@@ -93,6 +93,15 @@ def test_toxicity_of_a_rare_language(spark, monkeypatch):
         assert {r.doc_id for r in kept.collect()} == set(range(6000)) - toxic
 
 
+def test_every_group_keeps_a_row(spark):
+    a, b, c = ("".join(f"{k}{i} " for i in range(80)) for k in "abc")
+    keep = lambda rows: sorted(((r.doc_id, r.text) for r in simhash.keep_one_per_group(_docs(
+        spark, [(i, t, None) for i, t in rows])).collect()), key=str)
+    assert keep([(None, a), (None, b), (None, b)]) == [(None, a), (None, b)]  # without ids
+    assert keep([(1, a), (1, b), (1, c), (1, c)]) == [(1, a), (1, b), (1, c)]  # under one id
+    assert keep([(None, a), (3, a + "end"), (2, a), (5, None), (None, "")]) == [(2, a), (5, None)]
+
+
 def _greedy(pieces, data):
     at = count = 0
     while at < len(data):
@@ -144,4 +153,5 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.component_id == least[part[print_of[r.fingerprint]]] for r in got)
     kept = simhash.keep_one_per_group(docs)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
+    assert kept.columns == docs.columns
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
