@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skerry.operators import detections as det
+from skerry.operators import detections as det, masks
 from skerry.tables import load
 
 
@@ -35,6 +35,11 @@ def detection_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.detection_recall(load(spark, data_dir, "boxes"), 0.5)
 
 
+def score_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average precision of each image's predicted masks, at one overlap and over the usual range."""
+    return masks.score_segmentation(load(spark, data_dir, "images"))
+
+
 _PAIRS_SQL = """
 p AS (SELECT * FROM boxes WHERE source = 'pred'),
 t AS (SELECT * FROM boxes WHERE source = 'truth'),
