@@ -1,5 +1,4 @@
-"""Statistical-package data files (SAS transport, SAS data sets, SPSS system files) as one
-table.
+"""SAS files (transport files and data sets) as one table.
 
 Files are read by the binary-file source, so they are spread over tasks; each task decodes its
 files with pandas' SAS reader. A first, light pass reads only the variable lists of the files
@@ -10,15 +9,13 @@ variable missing from a file is null in that file's rows.
 from __future__ import annotations
 
 import io
-import struct
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from skerry.session import ship_library
 
@@ -110,222 +107,3 @@ def ingest_sas(spark: SparkSession, path: str, format: str = "sas7bdat",
                          for r in ordered] + [StructField("source_file", StringType())])
     size = int(chunksize)
     return files.mapInPandas(lambda it: _rows(it, format, encoding, size, schema), schema)
-
-
-# SPSS system files. A file is a dictionary of variable records followed by the cases, each case
-# a run of 8-byte elements: one per numeric variable, ceil(width / 8) per string variable. The
-# byte order is found from the layout code; cases may be bytecode-compressed.
-_SYSMIS = -np.finfo(np.float64).max
-# Print-format codes of date and date-time formats; their values are seconds since 1582-10-14.
-_SAV_DATE_FORMATS = {20, 22, 23, 24, 26, 28, 30, 38, 39}
-_SAV_EPOCH = np.datetime64("1582-10-14T00:00:00")
-
-
-class SavDictionary:
-    """The variables, encoding and data layout of one SPSS system file."""
-
-    def __init__(self, content: bytes):
-        if content[:4] not in (b"$FL2", b"$FL3"):
-            raise ValueError("not an SPSS system file")
-        self.e = "<" if struct.unpack("<i", content[64:68])[0] in (2, 3) else ">"
-        self.compression = self._i32(content, 72)
-        self.ncases = self._i32(content, 80)
-        self.bias = struct.unpack(self.e + "d", content[84:92])[0]
-        self.encoding = "latin-1"
-        self.variables: list[dict] = []
-        long_names: dict[str, str] = {}
-        pos = 176
-        while True:
-            rec = self._i32(content, pos)
-            pos += 4
-            if rec == 2:
-                vtype, has_label, n_missing, print_fmt, _ = struct.unpack(self.e + "5i", content[pos:pos + 20])
-                name = content[pos + 20:pos + 28]
-                pos += 28
-                if has_label:
-                    pos += 4 + (self._i32(content, pos) + 3) // 4 * 4
-                pos += abs(n_missing) * 8
-                if vtype == -1:
-                    self.variables[-1]["elements"] += 1
-                else:
-                    self.variables.append({"short": name, "width": vtype, "elements": 1,
-                                           "format": (print_fmt >> 16) & 0xFF})
-            elif rec == 3:
-                count = self._i32(content, pos)
-                pos += 4
-                for _ in range(count):
-                    pos += 8
-                    pos += (content[pos] + 1 + 7) // 8 * 8
-                pos += 4  # the value-label variables record that must follow
-                pos += 4 + 4 * self._i32(content, pos)
-            elif rec == 6:
-                pos += 4 + 80 * self._i32(content, pos)
-            elif rec == 7:
-                subtype, size, count = struct.unpack(self.e + "3i", content[pos:pos + 12])
-                data = content[pos + 12:pos + 12 + size * count]
-                pos += 12 + size * count
-                if subtype == 20:
-                    self.encoding = data.decode("ascii", "replace").strip() or self.encoding
-                elif subtype == 13:
-                    for pair in data.split(b"\t"):
-                        if b"=" in pair:
-                            short, long = pair.split(b"=", 1)
-                            long_names[short.strip().decode("latin-1")] = long
-            elif rec == 999:
-                pos += 4
-                break
-            else:
-                raise ValueError(f"unknown record type {rec}")
-        self.data_start = pos
-        for v in self.variables:
-            short = v["short"].rstrip().decode(self.encoding, "replace")
-            long = long_names.get(v["short"].rstrip().decode("latin-1"))
-            v["name"] = long.decode(self.encoding, "replace") if long else short
-            v["kind"] = "string" if v["width"] > 0 else (
-                "date" if v["format"] in _SAV_DATE_FORMATS else "number")
-
-    def _i32(self, content: bytes, pos: int) -> int:
-        return struct.unpack(self.e + "i", content[pos:pos + 4])[0]
-
-    def _elements(self, content: bytes) -> Iterator[object]:
-        """The case elements in order: floats (None for system-missing) or raw 8-byte chunks."""
-        num = struct.Struct(self.e + "d")
-        pos, end = self.data_start, len(content)
-        if self.compression == 0:
-            while pos + 8 <= end:
-                yield content[pos:pos + 8]
-                pos += 8
-            return
-        if self.compression == 2:
-            content, pos = self._inflate(content), 0
-            end = len(content)
-        elif self.compression != 1:
-            raise ValueError(f"unknown compression {self.compression}")
-        while pos + 8 <= end:
-            codes = content[pos:pos + 8]
-            pos += 8
-            for c in codes:
-                if c == 0:
-                    continue
-                if c == 252:
-                    return
-                if c == 253:
-                    yield content[pos:pos + 8]
-                    pos += 8
-                elif c == 254:
-                    yield b" " * 8
-                elif c == 255:
-                    yield None
-                else:
-                    yield num.pack(c - self.bias)
-
-    def _inflate(self, content: bytes) -> bytes:
-        """The bytecode stream of a zlib-compressed file: its blocks, listed in the trailer
-        that the header after the dictionary points to, inflated one after another."""
-        _, trailer_ofs, _ = struct.unpack(self.e + "3q", content[self.data_start:self.data_start + 24])
-        n_blocks = struct.unpack(self.e + "i", content[trailer_ofs + 20:trailer_ofs + 24])[0]
-        out = []
-        for b in range(n_blocks):
-            at = trailer_ofs + 24 + 24 * b
-            _, comp_ofs, _, comp_size = struct.unpack(self.e + "qqii", content[at:at + 24])
-            out.append(zlib.decompress(content[comp_ofs:comp_ofs + comp_size]))
-        return b"".join(out)
-
-    def cases(self, content: bytes) -> Iterator[list]:
-        """Decoded cases: float or None for numbers, datetime64 for dates, text for strings."""
-        num = struct.Struct(self.e + "d")
-        stream = self._elements(content)
-        while True:
-            case = []
-            try:
-                for v in self.variables:
-                    chunks = [next(stream) for _ in range(v["elements"])]
-                    if v["kind"] == "string":
-                        raw = b"".join(c if c is not None else b" " * 8 for c in chunks)[:v["width"]]
-                        case.append(raw.decode(self.encoding, "replace").rstrip(" "))
-                        continue
-                    value = None if chunks[0] is None else num.unpack(chunks[0])[0]
-                    if value is not None and value == _SYSMIS:
-                        value = None
-                    if v["kind"] == "date" and value is not None:
-                        value = _SAV_EPOCH + np.timedelta64(int(round(value * 1e6)), "us")
-                    case.append(value)
-            except StopIteration:
-                return
-            yield case
-
-
-def _sav_variables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                d = SavDictionary(content)
-            except (ValueError, struct.error):
-                continue  # not a readable system file; it adds no rows either
-            out += [(path, v["name"], i, v["kind"]) for i, v in enumerate(d.variables)]
-        yield pd.DataFrame(out, columns=["path", "name", "pos", "kind"])
-
-
-def _sav_rows(batches: Iterator[pd.DataFrame], schema: StructType, chunksize: int) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                d = SavDictionary(content)
-            except (ValueError, struct.error):
-                continue
-            own = [v["name"] for v in d.variables]
-            rows = []
-            for case in d.cases(content):
-                rows.append(case)
-                if len(rows) == chunksize:
-                    yield _sav_frame(rows, own, schema, path)
-                    rows = []
-            if rows:
-                yield _sav_frame(rows, own, schema, path)
-
-
-def _sav_frame(rows: list, own: list[str], schema: StructType, path: str) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=own)
-    out = pd.DataFrame(index=frame.index)
-    for f in schema.fields:
-        if f.name == "source_file":
-            continue
-        col = frame[f.name] if f.name in frame.columns else pd.Series([None] * len(frame), index=frame.index)
-        if isinstance(f.dataType, DoubleType):
-            out[f.name] = pd.to_numeric(col, errors="coerce").astype("float64")
-        elif isinstance(f.dataType, TimestampType):
-            out[f.name] = pd.to_datetime(col)
-        else:
-            out[f.name] = col.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v))
-    out["source_file"] = path
-    return out
-
-
-_SAV_TYPES = {"number": DoubleType(), "date": TimestampType(), "string": StringType()}
-
-
-def ingest_sav(spark: SparkSession, path: str, chunksize: int = 10000,
-               pattern: str | None = "*.sav") -> DataFrame:
-    """One table of all SPSS system files under ``path``.
-
-    Numbers are doubles (system-missing is null), variables with a date format are timestamps,
-    strings are text in the file's declared encoding; long variable names are used. A variable
-    whose kind differs between files becomes text. Both byte orders, bytecode compression and
-    zlib compression are read; ``source_file`` names each row's file.
-    """
-    ship_library(spark)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(path).select("path", "content")
-    variables = files.mapInPandas(_sav_variables, "path string, name string, pos int, kind string")
-    summary = variables.groupBy("name").agg(
-        F.min(F.struct(F.col("path"), F.col("pos"))).alias("first"),
-        F.collect_set("kind").alias("kinds")).collect()
-    ordered = sorted(summary, key=lambda r: (r["first"]["path"], r["first"]["pos"]))
-    schema = StructType([StructField(r["name"], _SAV_TYPES[r["kinds"][0]] if len(r["kinds"]) == 1
-                                     else StringType()) for r in ordered]
-                        + [StructField("source_file", StringType())])
-    size = int(chunksize)
-    return files.mapInPandas(lambda it: _sav_rows(it, schema, size), schema)

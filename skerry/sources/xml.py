@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -20,21 +21,21 @@ from pyspark.sql.types import StructType
 
 from skerry.session import ship_library
 
-ARCHIVE_SCHEMA = "xml string, year int, filename string"
+ARCHIVE_SCHEMA = "xml string, year int, filename string, root string, error string"
 
 _ROOT = re.compile(r"<!DOCTYPE\s+([^\s>\[]+)|<([A-Za-z_][^\s/>]*)")
 
 
-def split_concatenated(text: str) -> Iterator[str]:
-    """The whole documents of a text in which each starts with its XML declaration.
+def split_concatenated(text: str) -> Iterator[tuple[str, str | None]]:
+    """The documents of a text in which each starts with its XML declaration, with their roots.
 
     A document counts as whole if it ends with the closing tag of its root, which the document type
-    or else the first element names. Anything else is left out.
+    or else the first element names. The root of any other is None.
     """
     for part in text.split("<?xml ")[1:]:
         root = _ROOT.search(part)
-        if root and part.rstrip().endswith(f"</{root[1] or root[2]}>"):
-            yield f"<?xml {part}"
+        name = root and (root[1] or root[2])
+        yield f"<?xml {part}", name if name and part.rstrip().endswith(f"</{name}>") else None
 
 
 def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -43,31 +44,42 @@ def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, year, content in zip(pdf["path"], pdf["year"], pdf["content"]):
             name = path.rsplit("/", 1)[-1]
             try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-            except zipfile.BadZipFile:
-                continue  # a damaged archive is skipped, the others still load
-            with archive:
-                for member in sorted(n for n in archive.namelist() if n.endswith(".xml")):
-                    text = archive.read(member).decode("utf-8", errors="replace")
-                    out.extend((doc, year, name) for doc in split_concatenated(text))
-        yield pd.DataFrame(out, columns=["xml", "year", "filename"])
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    texts = [archive.read(n).decode("utf-8", errors="replace")
+                             for n in sorted(archive.namelist()) if n.endswith(".xml")]
+            except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError) as error:
+                out.append((None, year, name, None, f"damaged archive: {error}"))
+                continue
+            out.extend((doc, year, name, root, None if root else "the document has no end")
+                       for text in texts for doc, root in split_concatenated(text))
+        yield pd.DataFrame(out, columns=["xml", "year", "filename", "root", "error"])
+
+
+def read_archives(files: DataFrame) -> DataFrame:
+    """Every document in zip archives given as (path, year, content).
+
+    Returns xml, year, filename, root (the document's outer tag) and error. Documents without an end keep
+    their text and say so in ``error``, and a damaged archive has one row with its error, so nothing is lost
+    unreported. Each archive is one unit of work.
+    """
+    ship_library(files.sparkSession)
+    return files.select("path", F.col("year").cast("int").alias("year"), "content").mapInPandas(
+        _split_batches, ARCHIVE_SCHEMA)
 
 
 def split_xml_archives(spark: SparkSession, path: str,
                        years: Sequence[int] | None = None) -> DataFrame:
-    """One row ``(xml, year, filename)`` per document in the zip archives under ``path``.
+    """One row ``(xml, year, filename)`` per whole document in the zip archives under ``path``.
 
     Archives sit in ``year=YYYY`` folders; choosing ``years`` prunes the other folders before
-    any file is opened. Each archive is one unit of work, so archives are split in parallel;
-    an archive must stay below Spark's 2 GB limit for one binary file.
+    any file is opened. An archive must stay below Spark's 2 GB limit for one binary file.
+    :func:`read_archives` also reports what is damaged.
     """
-    ship_library(spark)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
              .option("basePath", path).load(path))
     if years:
         files = files.where(F.col("year").isin([int(y) for y in years]))
-    return files.select("path", F.col("year").cast("int").alias("year"), "content").mapInPandas(
-        _split_batches, ARCHIVE_SCHEMA)
+    return read_archives(files).where("error IS NULL").select("xml", "year", "filename")
 
 
 XML_OPTIONS = {"attributePrefix": "", "valueTag": "text"}

@@ -61,7 +61,7 @@ def test_ingest_sav_skips_files_that_are_not_system_files(spark):
     d = tempfile.mkdtemp(prefix="skerry-sav-")
     with open(os.path.join(d, "broken.sav"), "wb") as fh:
         fh.write(b"not a system file at all")  # made-up damaged file
-    from skerry.sources.statfiles import ingest_sav
+    from skerry.sources.spss import ingest_sav
     out = ingest_sav(spark, d)
     assert out.columns == ["source_file"] and out.count() == 0
 
@@ -106,7 +106,7 @@ def _sav(big_endian, compressed):
 
 
 def test_ingest_sav_byte_orders_and_compression(spark):
-    from skerry.sources.statfiles import ingest_sav
+    from skerry.sources.spss import ingest_sav
     d = tempfile.mkdtemp(prefix="skerry-sav-")
     for i, (big, comp) in enumerate([(False, False), (True, False), (False, True), (True, True)]):
         with open(os.path.join(d, f"f{i}.sav"), "wb") as fh:

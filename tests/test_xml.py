@@ -22,7 +22,8 @@ DOCS = [_doc(1, [(1, "a"), (2, "b")], "hi"), _doc(2, [(1, "c")]), _doc(3, []),
 
 def test_split_concatenated_keeps_whole_documents_only():
     text = "".join(DOCS) + '<?xml version="1.0"?>\n<!DOCTYPE rec SYSTEM "rec.dtd">\n<rec id="9">'
-    assert list(split_concatenated(text)) == DOCS
+    found = list(split_concatenated(text))
+    assert found[:-1] == [(d, "rec") for d in DOCS] and found[-1][1] is None
 
 
 def test_archives_round_trip(spark):
