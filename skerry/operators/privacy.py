@@ -161,9 +161,9 @@ def unique_pseudonyms(values: DataFrame, col: str, d: Dictionary, salt: str = ""
         F.col("__word"), F.lit("-"), (F.col("__rank") + 1).cast("string")).alias("pseudonym"))
 
 
-def extend_unique_pseudonyms(mapping: DataFrame, values: DataFrame, col: str, d: Dictionary,
-                             salt: str = "") -> DataFrame:
-    """Add values not yet in ``mapping``; existing pseudonyms never change.
+def new_unique_pseudonyms(mapping: DataFrame, values: DataFrame, col: str, d: Dictionary,
+                          salt: str = "") -> DataFrame:
+    """Pseudonyms for the values not yet in ``mapping``.
 
     New values of a word are numbered after the highest number already used with that word.
     """
@@ -173,9 +173,14 @@ def extend_unique_pseudonyms(mapping: DataFrame, values: DataFrame, col: str, d:
     word = F.regexp_extract("pseudonym", r"^(.*)-\d+$", 1)
     number = F.regexp_extract("pseudonym", r"-(\d+)$", 1).cast("long")
     used = mapping.groupBy(word.alias("__w")).agg(F.max(number).alias("__base"))
-    fresh = (fresh.withColumn("__w", word)
-             .join(F.broadcast(used) if d.size <= BROADCAST_LIMIT else used, "__w", "left")
-             .select(col, F.concat(F.col("__w"), F.lit("-"),
-                                   (number + F.coalesce(F.col("__base"), F.lit(0))).cast("string"))
-                     .alias("pseudonym")))
-    return mapping.unionByName(fresh)
+    return (fresh.withColumn("__w", word)
+            .join(F.broadcast(used) if d.size <= BROADCAST_LIMIT else used, "__w", "left")
+            .select(col, F.concat(F.col("__w"), F.lit("-"),
+                                  (number + F.coalesce(F.col("__base"), F.lit(0))).cast("string"))
+                    .alias("pseudonym")))
+
+
+def extend_unique_pseudonyms(mapping: DataFrame, values: DataFrame, col: str, d: Dictionary,
+                             salt: str = "") -> DataFrame:
+    """``mapping`` with the values that it lacks; existing pseudonyms never change."""
+    return mapping.unionByName(new_unique_pseudonyms(mapping, values, col, d, salt))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.session import write_table
-from skerry.sources import spss, xml
+from skerry.sources import spss, statfiles, xml
 from skerry.tables import load
 
 
@@ -21,6 +21,11 @@ def ingest_sav(spark: SparkSession, data_dir: str) -> DataFrame:
     return spss.read_sav(files, labels=True)
 
 
+def ingest_sas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All data sets of site readings as one table."""
+    return statfiles.read_sas(_files(spark, data_dir, "sas7bdat"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of all archives, each archive opened once."""
     year = F.regexp_extract("path", r"(?:^|/)(\d{4})/", 1)

@@ -83,20 +83,16 @@ def _rows(batches: Iterator[pd.DataFrame], fmt: str, encoding: str, chunksize: i
                     yield out
 
 
-def ingest_sas(spark: SparkSession, path: str, format: str = "sas7bdat",
-               encoding: str = "latin_1", chunksize: int = 10000,
-               pattern: str | None = None) -> DataFrame:
-    """One table of all SAS files under ``path`` (``format`` ``sas7bdat`` or ``xport``).
+def read_sas(files: DataFrame, format: str = "sas7bdat", encoding: str = "latin_1",
+             chunksize: int = 10000) -> DataFrame:
+    """One table of many SAS files (``format`` ``sas7bdat`` or ``xport``), given as (path, content).
 
     Numeric variables are doubles (a variable numeric in one file and text in another is text),
     everything else is text; ``source_file`` names each row's file. Files are decoded in chunks
     of ``chunksize`` rows inside the tasks.
     """
-    ship_library(spark)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(path).select("path", "content")
+    ship_library(files.sparkSession)
+    files = files.select("path", "content")
     variables = files.mapInPandas(lambda it: _variables(it, format, encoding),
                                   "path string, name string, pos int, numeric boolean")
     summary = variables.groupBy("name").agg(
@@ -107,3 +103,12 @@ def ingest_sas(spark: SparkSession, path: str, format: str = "sas7bdat",
                          for r in ordered] + [StructField("source_file", StringType())])
     size = int(chunksize)
     return files.mapInPandas(lambda it: _rows(it, format, encoding, size, schema), schema)
+
+
+def ingest_sas(spark: SparkSession, path: str, format: str = "sas7bdat", encoding: str = "latin_1",
+               chunksize: int = 10000, pattern: str | None = None) -> DataFrame:
+    """One table of all SAS files under ``path``; see :func:`read_sas`."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return read_sas(reader.load(path), format, encoding, chunksize)

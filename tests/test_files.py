@@ -73,3 +73,23 @@ def test_damaged_archives_are_reported(spark):
                                   "path string, year int, content binary")
     got = {(r.filename, r.root, r.error is None) for r in xml.read_archives(table).collect()}
     assert got == {("ok.zip", "a", True), ("ok.zip", None, False), ("cut.zip", None, False)}
+
+
+def test_readings(spark, sf_dir, raw):
+    import pandas as pd
+    want = pd.concat([pd.read_sas(io.BytesIO(f.content), format="sas7bdat", encoding="latin-1")
+                      for f in raw.values() if f.format == "sas7bdat"])
+    out = files.ingest_sas(spark, sf_dir)
+    assert dict(out.dtypes) == {"reading_id": "double", "site": "string", "level": "double", "remark": "string",
+                                "source_file": "string"}
+    known = lambda rows: sorted(tuple(None if pd.isna(v) else v for v in r) for r in rows)
+    assert known(r[:4] for r in out.collect()) == known(want.itertuples(index=False))
+
+
+def test_durations_and_missing_ranges():
+    import pandas as pd
+    times = spss._typed(pd.Series([90.5, None], dtype=object), "duration", "duration")
+    assert times[0] == pd.Timedelta(seconds=90.5) and pd.isna(times[1])
+    ranged = {"codes": [9.0], "span": [97.0, 99.0]}
+    is_missing = lambda value: spss.SavDictionary.is_missing(None, ranged, value)
+    assert [is_missing(v) for v in (9.0, 96.0, 97.0, 98.5, 99.0)] == [True, False, True, True, True]
