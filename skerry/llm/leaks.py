@@ -10,6 +10,8 @@ share of all the item's shingles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,25 +23,21 @@ SHINGLE_WORDS = 5
 CONTAINED = 0.8
 
 
-def shingles(text: Column) -> Column:
-    """The distinct hashes of a whole text's shingles.
+def words(text: Column) -> Column:
+    """The runs of letters and digits of a text in lower case; a null text has none."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
-    Words are runs of letters and digits in lower case. A shorter text is one shingle; a null text
-    or one without words has none.
-    """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"),
-                     lambda w: w != "")
 
-    def hashes(w: Column) -> Column:
-        each = F.transform(
-            F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS),
-            lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)]))
-        return (F.when(F.size(w) >= SHINGLE_WORDS, each)
-                .when(F.size(w) > 0, F.array(F.xxhash64(F.array_join(w, " "))))
-                .otherwise(F.array().cast("array<bigint>")))
+def shingles(text: Column, sizes: Sequence[int] = (SHINGLE_WORDS,)) -> Column:
+    """The distinct hashes of a whole text's shingles of the given numbers of words."""
+    def hashes(w: Column, size: int) -> Column:
+        each = F.transform(F.sequence(F.lit(0), F.size(w) - size),
+                           lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(size)]))
+        return F.when(F.size(w) >= size, each).otherwise(F.array().cast("array<bigint>"))
 
     # The words are bound to a lambda's variable, so that they are split once a text.
-    return F.array_distinct(F.get(F.transform(F.array(words), hashes), F.lit(0)))
+    return F.array_distinct(F.get(F.transform(
+        F.array(words(text)), lambda w: F.concat(*(hashes(w, size) for size in sizes))), F.lit(0)))
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -47,15 +45,20 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                contained: float = CONTAINED) -> DataFrame:
     """(id, item id, item_shingles, containment) for every leaked item of every document.
 
-    Repeated items are found once under each of their ids, and repeated documents once under their
-    id. Documents without an id, and items or documents without words, are in no pair. Either table
+    An item of fewer than five words is one shingle of its own length, so it is found wherever its words
+    stand together. Repeated items are found once under each of their ids, and repeated documents once
+    under their id. Documents without an id, and items or documents without words, are in no pair. Either table
     may be empty.
     """
     texts = items.select(F.col(item_id_col).alias("__item"), F.col(item_text_col).alias("__text"))
+    length = F.least(F.size(words(F.col("__text"))), F.lit(SHINGLE_WORDS))
+    own_size = F.coalesce(*(F.when(length == size, shingles(F.col("__text"), [size]))
+                            for size in range(1, SHINGLE_WORDS + 1)))
     tests = write_table(
-        texts.distinct().select("__item", shingles(F.col("__text")).alias("__shingles"),
-                                F.xxhash64("__item", "__text").alias("__key")),
-        "benchmark-shingles").withColumn("__n", F.size("__shingles")).where("__n > 0")
+        texts.distinct().select("__item", own_size.alias("__shingles"), length.alias("__size"),
+                                F.xxhash64("__item", "__text").alias("__key")).where("__size > 0"),
+        "benchmark-shingles").withColumn("__n", F.size("__shingles"))
+    sizes = [r[0] for r in tests.select("__size").distinct().orderBy("__size").collect()] or [SHINGLE_WORDS]
     largest = F.pow(F.lit(2.0), F.ceil(F.log2("__n")))  # size of the item's partition
     length = F.least(F.col("__n"), F.floor(largest * (1 - contained) + 1e-9) + 1).cast("int")
     sketches = cut_lineage(tests.select("__key", F.explode(
@@ -64,12 +67,12 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     own = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text")).where(
         "__id IS NOT NULL")
     # The outer form keeps Spark from testing for empty arrays first, which would hash texts twice.
-    hashes = own.select("__id", F.explode_outer(shingles(F.col("__text"))).alias("__hash"))
+    hashes = own.select("__id", F.explode_outer(shingles(F.col("__text"), sizes)).alias("__hash"))
     pairs = write_table(hashes.join(narrow_broadcast(sketches, 24), "__hash").select(
         "__id", "__key").distinct(), "leak-candidates")
 
     suspects = own.join(pairs.select("__id").distinct(), "__id", "left_semi").select(
-        "__id", shingles(F.col("__text")).alias("__own"))
+        "__id", shingles(F.col("__text"), sizes).alias("__own"))
     share = F.size(F.array_intersect("__own", "__shingles")) / F.col("__n")
     return (suspects.join(pairs, "__id").join(tests, "__key").withColumn("containment", share)
             .where(F.col("containment") >= contained - 1e-9)

@@ -15,12 +15,18 @@ def test_leaks_equal_exact_containment(spark):
     docs = [(i, " ".join([*word(400), *items[i % 6][1].split()[:12 + i], *word(400)])) for i in range(12)]
     docs += [(90, None), (91, ""), (92, "One, two!"), (None, items[0][1]), (93, items[1][1].upper()), (93, items[1][1])]
 
-    def shingled(text):
-        w = (text or "").lower().replace(",", "").replace("!", "").split()
-        return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+    items += [(20 + n, " ".join(docs[n][1].split()[50:50 + n])) for n in range(1, 5)]  # short ones inside long texts
 
-    want = {(d, i) for d, t in docs if d is not None for i, u in items
-            if shingled(u) and len(shingled(u) & shingled(t)) >= 0.8 * len(shingled(u))}
+    def shingled(text, size):
+        w = (text or "").lower().replace(",", "").replace("!", "").split()
+        return {tuple(w[i:i + size]) for i in range(len(w) - size + 1)}
+
+    want = set()
+    for i, u in items:
+        if size := min(5, len((u or "").split())):
+            own = shingled(u, size)
+            want |= {(d, i) for d, t in docs if d is not None and len(own & shingled(t, size)) >= 0.8 * len(own)}
+    assert {i for _, i in want} >= {21, 22, 23, 24}
     D = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, containment string")
     B = spark.createDataFrame(items, "item_id long, text string")
     got = leaks.find_items(D, B).collect()
