@@ -98,11 +98,11 @@ def postcode_layers(levels: DataFrame) -> DataFrame:
 
 
 def enrich_named_area(df: DataFrame, country_col: str, area_col: str, facts: DataFrame,
-                      levels: DataFrame | None = None, layer: str | None = None) -> DataFrame:
+                      levels: DataFrame | None = None, layer: str | Column | None = None) -> DataFrame:
     """Statistics of the named area of each row, one row per (input row, statistic).
 
-    ``country_col`` holds ISO-2 codes and ``area_col`` the area's id within ``layer``; without
-    a ``layer`` each country's postal layer is taken from ``levels``. ``facts`` holds
+    ``country_col`` holds ISO-2 codes and ``area_col`` the area's id within ``layer`` (a name, or a column
+    of names); without a ``layer`` each country's postal layer is taken from ``levels``. ``facts`` holds
     ``(country, layer, area_id, collection, name, value)``. Rows without an area, or in a
     country without a layer, are dropped.
     """

@@ -13,6 +13,7 @@ TABLES = [
     "weblog", "screen_lists", "contacts", "balances", "landed_pages", "book_lines", "svm_lines",
     "model_files", "flow_edges", "observations", "boxes", "area_shapes", "orders", "customer",
     "nation", "documents", "labels", "embeddings", "lineitem", "part", "supplier",
+    "countries",
 ]
 
 
