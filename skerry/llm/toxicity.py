@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.llm.shared import fold, narrow_broadcast
+from skerry.llm.shared import fold, narrow_broadcast, slices
 from skerry.session import cut_lineage
 from skerry.tables import load
 
@@ -108,11 +108,13 @@ def _telling_words(rows: DataFrame, toxic: int, total: int) -> pd.DataFrame:
     """The words that toxic documents have more often than all text, with their documents' numbers."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes = [word_hashes(t) for t in batch["text"]]
-            marks = np.repeat(batch["toxic"].to_numpy(), [len(x) for x in hashes])
-            words, at = np.unique(np.concatenate([np.zeros(0, np.int64), *hashes]), return_inverse=True)
-            yield pd.DataFrame({"word": words, "n": np.bincount(at, minlength=len(words)),
-                                "toxic": np.bincount(at, marks, len(words)).astype(np.int64)})
+            for first, texts in slices(batch["text"], 8_000_000):  # a batch may hold many long texts
+                hashes = [word_hashes(t) for t in texts]
+                toxic = batch["toxic"].to_numpy()[first:first + len(texts)]
+                marks = np.repeat(toxic, [len(x) for x in hashes])
+                words, at = np.unique(np.concatenate([np.zeros(0, np.int64), *hashes]), return_inverse=True)
+                yield pd.DataFrame({"word": words, "n": np.bincount(at, minlength=len(words)),
+                                    "toxic": np.bincount(at, marks, len(words)).astype(np.int64)})
 
     chance = F.col("n") * (toxic / total)
     found = rows.mapInPandas(count, "word long, n long, toxic long").groupBy("word").agg(
