@@ -129,7 +129,7 @@ def pseudonymize_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of the contacts' JSON alias arrays pseudonymised."""
     contacts = load(spark, data_dir, "contacts").select("contact_id", "aliases")
     return privacy.pseudonymize_array(contacts, "aliases", word_dictionary(spark, data_dir),
-                                      out="aliases_pseudo", key="contact_id")
+                                      out="aliases_pseudo")
 
 
 def pseudonymize_unique(spark: SparkSession, data_dir: str,
