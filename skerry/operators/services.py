@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import Protocol
 
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql.types import (BooleanType, ByteType, DateType, DoubleType, Floa
                                IntegerType, LongType, MapType, ShortType, StringType,
                                StructField, StructType, TimestampNTZType, TimestampType)
 
-from skerry.session import ship_library, write_table
+from skerry.session import ship_library, spread, write_table
 
 
 class RowTarget(Protocol):
@@ -189,33 +190,36 @@ PAGING = {"page_number": next_page_number, "offset": next_offset_token, "start":
           "next_url": next_url, "cursor": next_cursor}
 
 PAGES_SCHEMA = "seed string, page_no int, payload string, fetched_at timestamp, error string"
+PAGES_AT_ONCE = 100  # fetched pages that a task holds before it hands them on
+
+
+def _feed_pages(seed: str, fetch: Callable[[str, object], str], paging: Callable[[dict, object], object],
+                limit: int | None) -> Iterator[tuple]:
+    state, page_no = None, 1
+    while limit is None or page_no <= limit:
+        try:
+            text = fetch(seed, state)
+            error = None
+        except Exception as exc:  # the feed stops at a failed page, which is kept
+            text, error = None, f"{type(exc).__name__}: {exc}"
+        yield seed, page_no, text, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), error
+        if error is not None:
+            return
+        try:
+            page = json.loads(text)
+        except ValueError:
+            return
+        state = paging(page if isinstance(page, dict) else {}, state)
+        if state is None:
+            return
+        page_no += 1
 
 
 def _fetch_pages(batches: Iterator[pd.DataFrame], fetch: Callable[[str, object], str],
                  paging: Callable[[dict, object], object], limit: int | None) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for seed in pdf["seed"]:
-            out = []
-            state, page_no = None, 1
-            while limit is None or page_no <= limit:
-                try:
-                    text = fetch(seed, state)
-                    error = None
-                except Exception as exc:  # the feed stops at a failed page, which is kept
-                    text, error = None, f"{type(exc).__name__}: {exc}"
-                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                out.append((seed, page_no, text, now, error))
-                if error is not None:
-                    break
-                try:
-                    page = json.loads(text)
-                except ValueError:
-                    break
-                state = paging(page if isinstance(page, dict) else {}, state)
-                if state is None:
-                    break
-                page_no += 1
-            yield pd.DataFrame(out, columns=["seed", "page_no", "payload", "fetched_at", "error"])
+    pages = (page for pdf in batches for seed in pdf["seed"] for page in _feed_pages(seed, fetch, paging, limit))
+    while some := list(islice(pages, PAGES_AT_ONCE)):
+        yield pd.DataFrame(some, columns=["seed", "page_no", "payload", "fetched_at", "error"])
 
 
 def read_paged(seeds: DataFrame, fetch: Callable[[str, object], str], paging: str = "page_number",
@@ -231,6 +235,6 @@ def read_paged(seeds: DataFrame, fetch: Callable[[str, object], str], paging: st
     """
     ship_library(seeds.sparkSession)
     step = PAGING[paging]
-    feeds = seeds.select(F.col("seed").cast("string")).where(F.col("seed").isNotNull()).distinct()
+    feeds = spread(seeds.select(F.col("seed").cast("string")).where(F.col("seed").isNotNull()).distinct())
     pages = feeds.mapInPandas(lambda it: _fetch_pages(it, fetch, step, limit), PAGES_SCHEMA)
     return write_table(pages, name)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark import TaskContext
 
 from skerry.operators import services
 
@@ -99,3 +100,11 @@ def test_read_paged_styles(spark):
     assert pages == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
     cur = services.read_paged(seeds.where("seed = 'b'"), cursor, "cursor").collect()
     assert sorted(r.page_no for r in cur) == [1, 2, 3, 4]
+
+
+def test_short_feeds_are_fetched_by_many_tasks(spark):
+    def fetch(seed, state):  # a made-up service with one page for each feed
+        return json.dumps({"task": TaskContext.get().partitionId()})
+
+    pages = services.read_paged(spark.range(200).selectExpr("'s' || id AS seed"), fetch)
+    assert pages.count() == 200 and pages.select("payload").distinct().count() >= 4
