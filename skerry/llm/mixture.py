@@ -19,50 +19,47 @@ from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.llm.shared import hashed_sample
-from skerry.session import cut_lineage, write_table
+from skerry.session import write_table
 from skerry.tables import load
 
 DIMENSIONS = ("source", "lang", "topic")
 TOPICS = 8
-TOPIC_SAMPLE = 4_000
 BUDGET = 0.5       # expected tokens, as a share of those there are
 FLATTENING = 0.5   # default targets: present shares to this power
 UNKNOWN = "unknown"
 
 
-def learn_topics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 topics: int = TOPICS) -> PipelineModel | None:
-    """Groups of documents with similar words, fitted on about ``TOPIC_SAMPLE`` documents.
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``__counts``, how often each word occurs in the text, by hashed word, and ``n_tokens``."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    tokens = RegexTokenizer(inputCol="__text", outputCol="__tokens", pattern=r"\W+").transform(
+        docs.withColumn("__text", text))
+    return HashingTF(inputCol="__tokens", outputCol="__counts", numFeatures=1024).transform(tokens).select(
+        *docs.columns, "__counts", F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("n_tokens"))
+
+
+def learn_topics(counted: DataFrame, topics: int = TOPICS) -> PipelineModel | None:
+    """Groups of documents with similar words, fitted on all documents with ``__counts``.
 
     None if there are no documents to fit.
     """
-    sample = cut_lineage(_texts(hashed_sample(docs, id_col, TOPIC_SAMPLE), text_col).select("__text"))
-    if sample.isEmpty():
+    if counted.isEmpty():
         return None
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="__text", outputCol="__tokens", pattern=r"\W+"),
-        HashingTF(inputCol="__tokens", outputCol="__counts", numFeatures=1024),
         Normalizer(inputCol="__counts", outputCol="__features"),
         KMeans(featuresCol="__features", predictionCol="__topic", k=topics, seed=5,
                initMode="random", maxIter=8),
-    ]).fit(sample)
+    ]).fit(counted.select("__counts"))
 
 
-def _texts(docs: DataFrame, text_col: str) -> DataFrame:
-    return docs.withColumn("__text", F.coalesce(text_col, F.lit("")))
-
-
-def add_cell(docs: DataFrame, topics: PipelineModel | None, text_col: str = "text") -> DataFrame:
-    """Add the struct ``__cell`` (source, lang, topic as text) and ``n_tokens``, the words."""
-    known = topics.transform(_texts(docs, text_col)) if topics else docs.withColumn(
-        "__topic", F.lit(0))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return known.select(*docs.columns, F.struct(
-        F.coalesce("source", F.lit(UNKNOWN)).alias("source"),
-        F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"),
-        F.col("__topic").cast("string").alias("topic")).alias("__cell"),
-        F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("n_tokens"))
+def add_cell(counted: DataFrame, topics: PipelineModel | None) -> DataFrame:
+    """Replace ``__counts`` by the struct ``__cell`` (source, lang, topic as text)."""
+    known = topics.transform(counted) if topics else counted.withColumn("__topic", F.lit(0))
+    return known.withColumn("__cell", F.struct(
+        F.coalesce("__source", F.lit(UNKNOWN)).alias("source"),
+        F.coalesce("__lang", F.lit(UNKNOWN)).alias("lang"),
+        F.col("__topic").cast("string").alias("topic"))).drop(
+        "__counts", "__features", "__topic", "__source", "__lang")
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], rounds: int = 30,
@@ -151,7 +148,7 @@ def sample_mixture(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] |
                    seed: int = 1, columns: Sequence[str] | None = None) -> DataFrame:
     """The documents drawn, with ``topic``, ``n_tokens`` and ``probability``.
 
-    Texts are read once: what follows from them is written with the ``columns`` to return, which are
+    Texts are read once: their word counts are written with the ``columns`` to return, which are
     all by default. Leaving out the text saves writing it.
 
     Expected tokens are ``budget`` times those there are. Null sources and languages count as
@@ -162,10 +159,10 @@ def sample_mixture(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] |
     docs = docs.drop(*added)
     columns = [c for c in columns or docs.columns if c not in added]
     chance = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 40))
-    placed = add_cell(docs, learn_topics(docs, id_col, text_col), text_col).withColumn(
-        "__chance", chance / float(1 << 40))
-    placed = write_table(placed.select(*columns, "__cell", "n_tokens", "__chance"),
-                         "mixture-documents")
+    counted = write_table(count_words(docs, text_col).select(
+        *columns, F.col("source").alias("__source"), F.col("lang").alias("__lang"), "__counts", "n_tokens",
+        (chance / float(1 << 40)).alias("__chance")), "mixture-documents")
+    placed = add_cell(counted, learn_topics(counted))
     cells = write_table(placed.groupBy("__cell").agg(F.sum("n_tokens").alias("tokens")).select(
         "__cell.*", "tokens"), "mixture-cells")
     rates = write_table(calibrate(rake(cells, targets or {}), budget).select(

@@ -36,17 +36,6 @@ def slices(texts: Sequence[str | None], limit: int = 2_000_000) -> Iterator[tupl
         yield first, run
 
 
-def hashed_sample(df: DataFrame, id_col: str, rows: int, seed: int = 0) -> DataFrame:
-    """About ``rows`` rows of ``df``, all of them when it has fewer, chosen by a hash of the id.
-
-    The choice is the same on every run and after a lost task. Rows without an id are left out.
-    """
-    total = df.where(F.col(id_col).isNotNull()).count()
-    share = min(1.0, rows / max(total, 1))
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 30))
-    return df.where(draw < int(share * (1 << 30)))
-
-
 def narrow_broadcast(df: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a materialised table of fixed-width rows for broadcasting if it is small enough.
 

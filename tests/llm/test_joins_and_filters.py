@@ -91,6 +91,12 @@ def test_mixture_meets_its_targets(spark):
     assert mixture.sample_mixture(docs.limit(0)).count() == 0
 
 
+def test_topics_learn_from_all_documents(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat('sun moon w', id % 50) AS text")
+    topics = mixture.learn_topics(mixture.count_words(docs))
+    assert sum(topics.stages[-1].summary.clusterSizes) == 9000
+
+
 def test_reply_order(spark):
     # Made-up messages that quote each other.
     said = {0: "Shall we meet?\nAt noon?", 1: "> Shall we  meet?\n> At noon?\nNo, at two.",
