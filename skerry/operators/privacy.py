@@ -165,10 +165,11 @@ def new_unique_pseudonyms(mapping: DataFrame, values: DataFrame, col: str, d: Di
                           salt: str = "") -> DataFrame:
     """Pseudonyms for the values not yet in ``mapping``.
 
-    New values of a word are numbered after the highest number already used with that word.
+    New values of a word are numbered after the highest number already used with that word. The mapping
+    is never broadcast: a stream would send it through Spark's driver again with every batch.
     """
     new = (values.select(col).where(~is_blank(F.col(col))).distinct()
-           .join(mapping.select(col), col, "left_anti"))
+           .join(mapping.select(col).hint("merge"), col, "left_anti"))
     fresh = unique_pseudonyms(new, col, d, salt)
     word = F.regexp_extract("pseudonym", r"^(.*)-\d+$", 1)
     number = F.regexp_extract("pseudonym", r"-(\d+)$", 1).cast("long")

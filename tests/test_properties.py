@@ -81,3 +81,13 @@ def test_filter_modes_partition_hits_and_semi_join_agrees(spark):
     assert keep.count() + drop.count() == hits.count()
     semi = network.ip_range_join(hits, "client_ip", ranges.select("lo", "hi"), how="semi")
     assert semi.count() == keep.count()
+
+
+def test_known_names_are_not_broadcast(spark, monkeypatch):
+    joined, number = [], privacy.unique_pseudonyms
+    monkeypatch.setattr(privacy, "unique_pseudonyms", lambda new, *rest: joined.append(new) or number(new, *rest))
+    known = spark.createDataFrame([("Ann", "alpha-1")], "name string, pseudonym string")
+    names = spark.createDataFrame([("Ann",), ("Bo",)], "name string")
+    fresh = privacy.new_unique_pseudonyms(known, names, "name", privacy.Dictionary(size=1, words=["alpha"]))
+    assert [tuple(r) for r in fresh.collect()] == [("Bo", "alpha-2")]
+    assert "Broadcast" not in joined[0]._jdf.queryExecution().executedPlan().toString()
