@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 PROFILE_LENGTH = 300
 GRAM_BITS = 16
+SLICE = 500_000  # characters whose n-grams a task holds at once
 
 
 @cache
@@ -77,7 +78,7 @@ def learn_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "tex
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for first, texts in slices(batch["text"]):
+            for first, texts in slices(batch["text"], SLICE):
                 grams = pd.Series(gram_hashes(texts))
                 langs = batch["lang"].iloc[first:first + len(texts)].to_numpy()
                 for lang, own in grams.groupby(langs):
@@ -116,7 +117,7 @@ def add_language(docs: DataFrame, profiles: dict[str, list[int]], text_col: str
     @F.pandas_udf("lang string, score double")
     def judge(column: pd.Series) -> pd.DataFrame:
         found = []
-        for _, texts in slices(column):
+        for _, texts in slices(column, SLICE):
             for grams in gram_hashes(texts):
                 if not len(grams) or not names:
                     found.append((UNDETERMINED, 0.0))

@@ -1,12 +1,14 @@
 """Language, scoring, toxicity and token operators on small made-up texts, odd rows included."""
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from skerry.llm import languages, maxent, simhash, tokens, toxicity
+from skerry.llm.shared import slices
 
 ODD = "doc_id long, text string, lang string, source string, score string"
 EN, DE = "the cat and the other thing with that", "der hund und die katze mit einem ding"
@@ -29,6 +31,14 @@ def test_languages(spark):
     assert languages.keep_identified(docs, {}).count() == 0
 
 
+def test_many_long_texts_need_little_memory_to_tell_languages():
+    tracemalloc.start()
+    for _, texts in slices([EN * 250] * 400, languages.SLICE):
+        assert len(languages.gram_hashes(texts)) == len(texts)
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
 def test_grams_lie_within_words():
     grams, = languages.gram_hashes(["Ab, a"])
     same, = languages.gram_hashes([" ab--A "])
