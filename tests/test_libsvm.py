@@ -1,6 +1,7 @@
 """Sparse-vector readers against a plain-Python model of the format, on small made-up lines."""
 
 import os
+import time
 
 from skerry.sources import libsvm
 
@@ -71,6 +72,16 @@ def test_wide_columns_in_first_seen_order(spark):
     assert row[("a.svm", 1)]["3"] == 2.0
 
 
+def test_time_grows_no_faster_than_the_length_of_lines(spark):
+    # One made-up line whose 12,000 indices fall and occur twice.
+    line = "1 " + " ".join(f"{k}:{n}" for n in (1, 2) for k in range(12000, 0, -1))
+    df = spark.createDataFrame([("a.svm", 1, line)], "file_name string, line_no int, line string")
+    start = time.monotonic()
+    assert libsvm.read_libsvm_map(df).first().Features == {k: 2.0 for k in range(1, 12001)}
+    assert libsvm.read_libsvm_wide(df, max_features=2).columns[3:] == ["12000", "11999"]
+    assert time.monotonic() - start < 20
+
+
 def test_wide_matches_map_on_table(spark):
     lines = spark.read.parquet(os.path.join(data_root(), "sf0.01", "svm_lines.parquet"))
     wide = libsvm.read_libsvm_wide(lines)
