@@ -30,18 +30,20 @@ def as_array(pixels: bytes, height: int, width: int, channels: int) -> np.ndarra
 
 def resize_pixels(img: np.ndarray, height: int, width: int) -> np.ndarray:
     """Bilinear resize keeping the value range (pixel centres aligned)."""
-    h, w = img.shape[:2]
+    h, w, channels = img.shape
     if (h, w) == (height, width):
         return img
     ys = np.clip((np.arange(height) + 0.5) * h / height - 0.5, 0, h - 1)
     xs = np.clip((np.arange(width) + 0.5) * w / width - 0.5, 0, w - 1)
     y0, x0 = np.floor(ys).astype(int), np.floor(xs).astype(int)
     y1, x1 = np.minimum(y0 + 1, h - 1), np.minimum(x0 + 1, w - 1)
-    wy, wx = (ys - y0)[:, None, None], (xs - x0)[None, :, None]
-    f = img.astype(np.float64)
-    top = f[y0][:, x0] * (1 - wx) + f[y0][:, x1] * wx
-    bottom = f[y1][:, x0] * (1 - wx) + f[y1][:, x1] * wx
-    return np.clip(np.rint(top * (1 - wy) + bottom * wy), 0, 255).astype(np.uint8)
+    wy, wx = (ys - y0)[:, None], np.repeat(xs - x0, channels)
+    left, right = ((x[:, None] * channels + np.arange(channels)).ravel() for x in (x0, x1))
+    used, at = np.unique(np.concatenate([y0, y1]), return_inverse=True)  # neighbouring rows share theirs
+    rows = img.reshape(h, w * channels)[used].astype(np.float64)
+    rows = rows.take(left, axis=1) * (1 - wx) + rows.take(right, axis=1) * wx
+    out = rows[at[:height]] * (1 - wy) + rows[at[height:]] * wy
+    return np.clip(np.rint(out), 0, 255).astype(np.uint8).reshape(height, width, channels)
 
 
 def _geometry(mode: str, min_dim: int | None, max_dim: int | None, min_scale: float | None,
@@ -75,19 +77,23 @@ def _geometry(mode: str, min_dim: int | None, max_dim: int | None, min_scale: fl
     return columns
 
 
-def _prepare_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _on_canvas(r) -> np.ndarray:
+    """The resized image of row ``r``, cut or padded to its output size."""
+    img = resize_pixels(as_array(r.pixels, r.height, r.width, r.channels), r.new_height, r.new_width)
+    if r.out_height < img.shape[0] or r.out_width < img.shape[1]:
+        img = img[r.crop_y:r.crop_y + r.out_height, r.crop_x:r.crop_x + r.out_width]
+    canvas = np.zeros((r.out_height, r.out_width, r.channels), dtype=np.uint8)
+    canvas[r.top:r.top + img.shape[0], r.left:r.left + img.shape[1]] = img
+    return canvas
+
+
+def _prepare_batches(batches: Iterator[pd.DataFrame], copies: int) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
-        for r in pdf.itertuples(index=False):
-            img = resize_pixels(as_array(r.pixels, r.height, r.width, r.channels), r.new_height, r.new_width)
-            if r.out_height < img.shape[0] or r.out_width < img.shape[1]:
-                img = img[r.crop_y:r.crop_y + r.out_height, r.crop_x:r.crop_x + r.out_width]
-            canvas = np.zeros((r.out_height, r.out_width, r.channels), dtype=np.uint8)
-            canvas[r.top:r.top + img.shape[0], r.left:r.left + img.shape[1]] = img
-            if r.copy_no % 2 == 1:
-                canvas = canvas[:, ::-1]  # augmented copies alternate a left-right flip
-            out.append(np.ascontiguousarray(canvas).tobytes())
-        yield pdf.drop(columns=["pixels"]).assign(pixels=out)
+        canvases = [_on_canvas(r) for r in pdf.itertuples(index=False)]
+        for copy_no in range(copies):
+            # Augmented copies alternate a left-right flip.
+            yield pdf.assign(copy_no=copy_no, pixels=[
+                (canvas[:, ::-1] if copy_no % 2 == 1 else canvas).tobytes() for canvas in canvases])
 
 
 def prepare_images(images: DataFrame, mode: str = "square", min_dim: int | None = None,
@@ -106,8 +112,8 @@ def prepare_images(images: DataFrame, mode: str = "square", min_dim: int | None
     if mode in ("crop", "pad64") and not min_dim:
         raise ValueError(f"{mode} mode needs min_dim")
     geo = images.select("*", *_geometry(mode, min_dim, max_dim, min_scale, seed))
-    geo = geo.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.lit(max(1, copies) - 1))))
-    out = geo.mapInPandas(_prepare_batches, geo.schema)
+    geo = geo.withColumn("copy_no", F.lit(0))
+    out = geo.mapInPandas(lambda it: _prepare_batches(it, max(1, copies)), geo.schema)
     return out.withColumn("window", F.array(
         F.col("top"), F.col("left"),
         F.col("top") + F.least(F.col("new_height"), F.col("out_height")),

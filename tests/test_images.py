@@ -2,6 +2,7 @@
 models."""
 
 import numpy as np
+import pandas as pd
 
 from skerry.operators import images as img
 
@@ -40,6 +41,32 @@ def test_square_pad64_and_crop(spark):
         assert np.array_equal(got, want[:, ::-1] if r.copy_no == 1 else want)
 
 
+def test_resize_blends_the_four_nearest_pixels():
+    rng = np.random.default_rng(4)
+    for h, w, height, width, channels in ((9, 14, 4, 5, 3), (3, 2, 11, 7, 1), (40, 6, 5, 20, 4)):
+        a = rng.integers(0, 256, (h, w, channels), dtype=np.uint8)
+        got = img.resize_pixels(a, height, width)
+        assert got.shape == (height, width, channels)
+        for i, j in np.ndindex(height, width):
+            y = min(max((i + 0.5) * h / height - 0.5, 0), h - 1)
+            x = min(max((j + 0.5) * w / width - 0.5, 0), w - 1)
+            near = [(p, q, (1 - abs(y - p)) * (1 - abs(x - q))) for p in range(h) for q in range(w)
+                    if abs(y - p) < 1 and abs(x - q) < 1]
+            assert np.abs(got[i, j] - sum(share * a[p, q] for p, q, share in near)).max() < 0.5 + 1e-6
+
+
+def test_copies_share_one_resize(monkeypatch):
+    resized, resize = [], img.resize_pixels
+    monkeypatch.setattr(img, "resize_pixels", lambda *a: resized.append(1) or resize(*a))
+    pixels = np.arange(48, dtype=np.uint8).reshape(4, 4, 3)
+    row = {"image_id": 1, "height": 4, "width": 4, "channels": 3, "pixels": pixels.tobytes(), "new_height": 2,
+           "new_width": 2, "out_height": 2, "out_width": 2, "top": 0, "left": 0, "crop_y": 0, "crop_x": 0, "copy_no": 0}
+    out = pd.concat(img._prepare_batches(iter([pd.DataFrame([row])]), 3))
+    small = resize(pixels, 2, 2)
+    assert list(out["copy_no"]) == [0, 1, 2] and len(resized) == 1
+    assert list(out["pixels"]) == [small.tobytes(), small[:, ::-1].tobytes(), small.tobytes()]
+
+
 def test_score_and_detect(spark):
     a = np.zeros((6, 8, 3), dtype=np.uint8)
     a[1:3, 2:5] = 255
