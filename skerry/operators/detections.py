refine_detections: suppress overlapping boxes of many groups at once

Symptom: refine_detections spent nearly all its CPU in Python, though each image and class has only a few boxes.
Evidence: On 100,000 boxes, Python took 8,594 of 8,832 CPU seconds per input GB: one pandas call for each image and class.
Fix: Boxes are sorted by image and class, and each Arrow batch is worked on as a whole with array steps. Kept boxes of a group that goes on in the next batch are carried over.
Effect: at 1 GB of input CPU 1176 -> 156 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 126 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7756 -> 196 s, shuffle 0.14 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 645 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1392 -> 151 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 140 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -3,14 +3,18 @@
 Boxes are rows ``(image_id, box_id, source, class_id, score, y1, x1, y2, x2)``. Pairwise work
 is an equi-join on the image (and class where it matters), so it scales with the number of
 images. The two greedy steps — matching predictions to truth and suppressing overlapping
-predictions — depend on earlier decisions within an image, so they run per image group in
-``applyInPandas`` over already filtered candidates; images are processed in parallel.
+predictions — depend on earlier decisions within an image, so they run in Python over already
+filtered candidates: matching per image in ``applyInPandas``, suppression over batches of many
+sorted groups. Images are processed in parallel.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,24 +96,43 @@ def match_detections(boxes: DataFrame, threshold: float = 0.5) -> DataFrame:
         "image_id", "pred_id", "truth_id", "iou")
 
 
+def _unsuppressed(rows: pa.RecordBatch, group: np.ndarray, threshold: float) -> np.ndarray:
+    """Positions of the boxes that no kept box before them in their group overlaps by more than ``threshold``."""
+    y1, x1, y2, x2 = (rows[c].to_numpy(zero_copy_only=False) for c in BOX_COLS)
+    area = np.maximum(y2 - y1, 0) * np.maximum(x2 - x1, 0)
+    kept = np.zeros(len(group), bool)
+    left = np.arange(len(group))
+    while len(left):
+        # The best box left in each group is kept; then it and all that it overlaps are done.
+        first = np.flatnonzero(np.diff(group[left], prepend=-1))
+        kept[left[first]] = True
+        best = np.repeat(left[first], np.diff(first, append=len(left)))
+        ih = np.maximum(np.minimum(y2[left], y2[best]) - np.maximum(y1[left], y1[best]), 0)
+        iw = np.maximum(np.minimum(x2[left], x2[best]) - np.maximum(x1[left], x1[best]), 0)
+        inter = ih * iw
+        union = area[left] + area[best] - inter
+        ious = np.where(union > 0, inter / np.where(union > 0, union, 1), 0.0)
+        left = left[(left != best) & ~(ious > threshold)]
+    return np.flatnonzero(kept)
+
+
 def _nms(threshold: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["score", "box_id"], ascending=[False, True], kind="mergesort")
-        y1, x1, y2, x2 = (pdf[c].to_numpy(dtype="float64") for c in BOX_COLS)
-        area = np.maximum(y2 - y1, 0) * np.maximum(x2 - x1, 0)
-        kept: list[int] = []
-        for i in range(len(pdf)):
-            if kept:
-                k = np.asarray(kept)
-                ih = np.maximum(np.minimum(y2[i], y2[k]) - np.maximum(y1[i], y1[k]), 0)
-                iw = np.maximum(np.minimum(x2[i], x2[k]) - np.maximum(x1[i], x1[k]), 0)
-                inter = ih * iw
-                union = area[i] + area[k] - inter
-                ious = np.where(union > 0, inter / np.where(union > 0, union, 1), 0.0)
-                if (ious > threshold).any():
-                    continue
-            kept.append(i)
-        return pdf.iloc[kept][["image_id", "box_id", "class_id", "score"]]
+    """Suppression over boxes sorted by image and class, the best first.
+
+    A batch holds many small groups or a part of a large one. The kept boxes of its last group go
+    before the next batch, where that group may go on.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.concat_batches([held, batch]) if held else batch
+            image = rows["image_id"].dictionary_encode("encode").indices.to_numpy()  # a null is an id, too
+            begins = (np.diff(image, prepend=-1) != 0) | (np.diff(rows["class_id"].to_numpy(), prepend=0) != 0)
+            group = np.cumsum(begins)
+            kept = _unsuppressed(rows, group, threshold)
+            new = kept[len(held):] if held else kept
+            yield rows.take(pa.array(new)).select(["image_id", "box_id", "class_id", "score"])
+            held = rows.take(pa.array(kept[group[kept] == group[-1:]]))
     return run
 
 
@@ -121,8 +144,9 @@ def refine_detections(boxes: DataFrame, min_conf: float = 0.7, iou_threshold: fl
     preds = boxes.where((F.col("source") == "pred") & (F.col("class_id") != 0)
                         & (F.col("score") >= min_conf)).select(
         "image_id", "box_id", "class_id", "score", *BOX_COLS)
-    kept = preds.groupBy("image_id", "class_id").applyInPandas(
-        _nms(iou_threshold), "image_id long, box_id int, class_id int, score double")
+    groups = preds.repartition("image_id", "class_id").sortWithinPartitions(
+        "image_id", "class_id", -F.col("score"), F.col("box_id").asc_nulls_last())
+    kept = groups.mapInArrow(_nms(iou_threshold), "image_id long, box_id int, class_id int, score double")
     w = Window.partitionBy("image_id").orderBy(F.col("score").desc(), F.col("box_id").asc())
     return kept.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r")
 

@@ -101,6 +101,50 @@ def test_refine_detections(spark, folder):
     assert got == want
 
 
+def test_suppression_over_batches_of_any_size(spark):
+    # Made-up boxes: crowded groups, a null image, equal scores, repeated rows, missing and empty boxes.
+    import random
+    from skerry.operators.detections import refine_detections
+    rnd, nan = random.Random(3), float("nan")
+    rows = []
+    for img, n in [(None, 30), (2**60 + 1, 150), (2**60 + 2, 5), (3, 1), (4, 40)]:
+        for box in range(n):
+            y, x = rnd.uniform(0, 60), rnd.uniform(0, 60)
+            rows.append((img, box, "pred", rnd.choice([0, 1, 1, 1, 2]), rnd.choice([0.5, 0.7, 0.8, 0.9, None]),
+                         y, x, y + rnd.uniform(-1, 30), x + rnd.uniform(-1, 30)))
+    rows += [(4, 50, "pred", 1, 0.95, nan, 0.0, 60.0, 60.0), (4, 51, "pred", 1, 0.95, None, 0.0, 60.0, 60.0),
+             (5, 1, "pred", 1, nan, 0.0, 0.0, 9.0, 9.0), (5, 2, "pred", 1, 0.9, 0.0, 0.0, 9.0, 9.0),
+             (6, None, "pred", 1, 0.9, 0.0, 0.0, 9.0, 9.0), (6, 2, "pred", 1, 0.9, 0.0, 0.0, 9.0, 9.0),
+             (7, 1, "pred", 1, 0.9, 5.0, 5.0, 5.0, 5.0), (7, 1, "pred", 1, 0.9, 5.0, 5.0, 5.0, 5.0)]
+    rows += rows[:20]
+    names = ["image_id", "box_id", "source", "class_id", "score", "y1", "x1", "y2", "x2"]
+    want = []
+    for img in {r[0] for r in rows}:
+        boxes = [dict(zip(names, r)) for r in rows if r[0] == img and r[3] != 0 and r[4] is not None and not r[4] < 0.7]
+        kept = []
+        for b in sorted(boxes, key=lambda b: (b["score"] != b["score"], -b["score"], b["box_id"] is None, b["box_id"])):
+            whole = lambda r: all(r[c] is not None and r[c] == r[c] for c in names[5:])
+            if not any(k["class_id"] == b["class_id"] and whole(k) and whole(b) and _iou(k, b) > 0.3 for k in kept):
+                kept.append(b)
+        want += [(img, b["box_id"], b["class_id"], str(b["score"])) for b in kept]
+    table = spark.createDataFrame(rows, "image_id long, box_id int, source string, class_id int, score double, "
+                                        "y1 double, x1 double, y2 double, x2 double")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        for n in (10000, 7, 1):
+            spark.conf.set(size, n)
+            got = [(r.image_id, r.box_id, r.class_id, str(r.score)) for r in refine_detections(table, k=1000).collect()]
+            assert sorted(got, key=str) == sorted(want, key=str)
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_suppression_reads_many_groups_at_once(spark, small_dir):
+    plan = vision.refine_detections(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "InPandas" not in plan and plan.count("Exchange") == 2
+
+
 def _grid_boxes(runs, instances, height=40, width=48):
     """Brute force: paint each mask on a pixel grid and read its box off the grid."""
     import numpy as np
